@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.columns import dash_cast, strict_double, strict_int
 
-# A column spec is (output name, kind, source column).  Kinds:
+# A column spec is (output name, kind, source column), written "NAME:kind<SOURCE"
+# with the kind and source optional.  Kinds:
 #   text   unchanged text       dash   '-'/NULL -> NULL, else int
 #   int    integer              double number
 ViewSpec = list[tuple[str, str, str]]
@@ -23,8 +24,8 @@ ViewSpec = list[tuple[str, str, str]]
 def _spec(*items: str) -> ViewSpec:
     out = []
     for item in items:
-        name, _, rest = item.partition(":")
-        kind, _, src = rest.partition("<")
+        head, _, src = item.partition("<")
+        name, _, kind = head.partition(":")
         out.append((name, kind or "text", src or name))
     return out
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradelake.functions.countries import country_aliases
+from tradelake.functions.columns import dash_cast as cast_code, month_start, strict_int
+from tradelake.functions.countries import attach_iso3, country_aliases
 from tradelake.operators import census
+from tradelake.operators.batches import union_batches as append_batches
 from tradelake.schemas import EXPORT, IMPORT
 from tradelake.sources.tables import read_table
 
@@ -111,3 +114,61 @@ SELECT flow, year, rank, CTY_NAME, total_value FROM (
   WHERE total_value IS NOT NULL
 ) WHERE rank <= 10
 """
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Port and state landing batches of both flows appended by column name."""
+    names = ["import_port", "export_port", "import_state", "export_state"]
+    return append_batches([read_table(spark, data_dir, n) for n in names], LOCATION_COLUMNS)
+
+
+def dash_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct country and district code text and the integer it stands for."""
+    hs = read_table(spark, data_dir, "import_hs")
+    cells = hs.select(F.explode(F.array(
+        F.struct(F.lit("CTY_CODE").alias("column"), F.col("CTY_CODE").alias("raw")),
+        F.struct(F.lit("DISTRICT").alias("column"), F.col("DISTRICT").alias("raw")),
+    )).alias("c")).select("c.column", "c.raw")
+    distinct = cells.where(F.col("raw").isNotNull()).distinct()
+    return distinct.select("column", "raw", cast_code("raw").alias("value"))
+
+
+def period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct year and month of the import table and its first day."""
+    hs = read_table(spark, data_dir, "import_hs")
+    periods = hs.select(strict_int("YEAR", "YEAR").alias("year"), strict_int("MONTH", "MONTH").alias("month")).distinct()
+    return periods.select("year", "month", month_start("year", "month").alias("period"))
+
+
+def country_iso3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Census country name with its ISO 3166 alpha-3 code (NULL if none)."""
+    names = (read_table(spark, data_dir, "import_hs").select("CTY_NAME")
+             .unionByName(read_table(spark, data_dir, "export_hs").select("CTY_NAME")).distinct())
+    return attach_iso3(names, "CTY_NAME", country_aliases(spark)).select("CTY_NAME", "iso3")
+
+
+# Column order of the appended port and state batches.
+LOCATION_COLUMNS = [
+    "PORT", "PORT_NAME", "STATE", "CTY_CODE", "CTY_NAME", "I_COMMODITY", "I_COMMODITY_SDESC",
+    "E_COMMODITY", "E_COMMODITY_SDESC", "GEN_VAL_MO", "ALL_VAL_MO", "LAST_UPDATE", "AIR_VAL_MO",
+    "AIR_WGT_MO", "VES_VAL_MO", "VES_WGT_MO", "YEAR", "MONTH", "SUMMARY_LVL", "COMM_LVL",
+]
+
+UNION_BATCHES_SQL = """
+SELECT PORT, PORT_NAME, STATE, CTY_CODE, CTY_NAME, I_COMMODITY, I_COMMODITY_SDESC, E_COMMODITY,
+       E_COMMODITY_SDESC, GEN_VAL_MO, ALL_VAL_MO, LAST_UPDATE, AIR_VAL_MO, AIR_WGT_MO, VES_VAL_MO,
+       VES_WGT_MO, YEAR, MONTH, SUMMARY_LVL, COMM_LVL
+FROM (SELECT * FROM import_port UNION ALL BY NAME SELECT * FROM export_port
+      UNION ALL BY NAME SELECT * FROM import_state UNION ALL BY NAME SELECT * FROM export_state)
+"""
+
+DASH_CAST_SQL = """
+SELECT "column", raw, CAST(nullif(raw, '-') AS INTEGER) AS value FROM (
+  SELECT DISTINCT 'CTY_CODE' AS "column", CTY_CODE AS raw FROM import_hs WHERE CTY_CODE IS NOT NULL
+  UNION SELECT DISTINCT 'DISTRICT', DISTRICT FROM import_hs WHERE DISTRICT IS NOT NULL)
+"""
+
+PERIOD_TO_DATE_SQL = """
+SELECT year, month, make_date(year, month, 1) AS period
+FROM (SELECT DISTINCT CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month FROM import_hs)
+"""
