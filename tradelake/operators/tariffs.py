@@ -206,7 +206,10 @@ def blanket_calendar(levels: DataFrame, until: dt.date = TIMELINE_CUTOFF) -> Dat
 def apply_blanket(timeline: DataFrame, levels: DataFrame, until: dt.date = TIMELINE_CUTOFF) -> DataFrame:
     """Add the blanket level in force in each month (0 before the first) to the
     effective rate.  Row count is unchanged: the calendar is unique on month."""
-    calendar = blanket_calendar(levels, until)
+    # The calendar holds at most one row per month up to ``until``, a size
+    # bounded by the time span, so it is broadcast and the timeline side is
+    # never shuffled for this join.
+    calendar = F.broadcast(blanket_calendar(levels, until))
     joined = timeline.join(calendar, "month", "left")
     blanket = F.coalesce(F.col("blanket_rate"), F.lit(0.0))
     return joined.select(

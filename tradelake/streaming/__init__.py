@@ -1,0 +1,9 @@
+"""Incremental execution.
+
+Every job in this package is a batch job over complete inputs: landing
+replaces whole slices, the raw tables are rebuilt in full and the timeline is
+recomputed from the schedule.  The sources publish monthly and yearly
+releases with revisions, so there is no event stream to follow and no
+watermark or state to keep; a new release is landed by rerunning the batch
+job, which replaces exactly the slices it produces.
+"""
