@@ -22,6 +22,7 @@ CASES = [
     (tl.staged_tariff_timeline, tl.STAGED_TARIFF_TIMELINE_SQL),
     (tl.tariff_series, tl.TARIFF_SERIES_SQL),
     (tl.trade_vs_tariff, tl.TRADE_VS_TARIFF_SQL),
+    (tl.tariff_weighted_imports, tl.TARIFF_WEIGHTED_IMPORTS_SQL),
     (tl.hts_normalize, tl.HTS_NORMALIZE_SQL),
     (tl.coerce_dates, tl.COERCE_DATES_SQL),
     (tl.cap_end_dates, tl.CAP_END_DATES_SQL),

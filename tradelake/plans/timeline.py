@@ -142,6 +142,29 @@ def trade_vs_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tariff_weighted_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly imports from China and the duty their codes' effective tariff implies.
+
+    Per month: ``import_value`` (all China imports, district totals left out),
+    ``covered_value`` (imports of codes with a timeline rate that month),
+    ``estimated_duty`` (value times effective rate, summed) and
+    ``average_rate`` (duty over covered value).  One equi-join on (code,
+    month) and one aggregation per month.
+    """
+    trade = census.monthly_trade_by_month_start(read_table(spark, data_dir, "import_hs"), IMPORT, "CHINA")
+    rates = staging.stage_timeline(build_timeline(spark, data_dir)).select(
+        "hts6", F.col("date_tariff").alias("month"), "effective_ad_val_rate")
+    joined = trade.join(rates, ["hts6", "month"], "left")
+    rated = F.col("effective_ad_val_rate").isNotNull()
+    per_month = joined.groupBy("month").agg(
+        F.sum("TOTAL_VAL_MO").alias("import_value"),
+        F.sum(F.when(rated, F.col("TOTAL_VAL_MO"))).alias("covered_value"),
+        F.sum(F.col("TOTAL_VAL_MO") * F.col("effective_ad_val_rate")).alias("estimated_duty"),
+    )
+    return per_month.select("month", "import_value", "covered_value", "estimated_duty",
+                            F.try_divide(F.col("estimated_duty"), F.col("covered_value")).alias("average_rate"))
+
+
 # Column-function value tables over the schedule.
 
 def hts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +313,15 @@ FULL OUTER JOIN (SELECT s.hts6, s.date_tariff AS month, s.base_mfn_rate, s.effec
                  FROM staged s JOIN first_trade f ON s.hts6 = f.hts6 WHERE s.date_tariff >= f.first_month) x
   ON t.hts6 = x.hts6 AND t.month = x.month
 """
+TARIFF_WEIGHTED_IMPORTS_SQL = _PREPARED_SQL + """
+SELECT month, import_value, covered_value, estimated_duty,
+       CASE WHEN covered_value = 0 THEN NULL ELSE estimated_duty / covered_value END AS average_rate
+FROM (SELECT t.month, sum(t.TOTAL_VAL_MO) AS import_value,
+             sum(CASE WHEN s.effective_ad_val_rate IS NOT NULL THEN t.TOTAL_VAL_MO END) AS covered_value,
+             sum(t.TOTAL_VAL_MO * s.effective_ad_val_rate) AS estimated_duty
+      FROM trade t LEFT JOIN staged s ON t.hts6 = s.hts6 AND t.month = s.date_tariff
+      GROUP BY t.month)
+"""
 HTS_NORMALIZE_SQL = """
 SELECT hts8 AS raw_hts8, p AS hts8, substr(p, 1, 6) AS hts6
 FROM (SELECT hts8, CASE WHEN length(hts8) < 8 THEN lpad(hts8, 8, '0') ELSE hts8 END AS p FROM tariff_schedule)
