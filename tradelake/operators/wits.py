@@ -60,23 +60,29 @@ def share_with_others(slice_: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     """Keep rows with at least ``threshold`` percent of their (reporter, flow,
     year) total; fold the rest into one 'Others' row per group.
 
-    Rows whose share is undefined (NULL value or zero total) are dropped.  The
-    yearly total is a window sum: each window group is one reporter, flow and
-    year, so its size is bounded by the number of product groups.
+    Rows whose share is undefined (NULL value or zero total) are dropped, and
+    kept rows are not regrouped.  One shuffle: every window shares the same
+    partitioning (one reporter, flow and year, whose size is bounded by the
+    number of product groups); the first small row of a group carries the
+    group's Others sum and the other small rows are dropped.
     """
     group = ["REPORTER", "flow", "TIME_PERIOD"]
-    with_share = slice_.withColumn(
-        "share",
-        F.try_divide(F.col("OBS_VALUE"), F.sum("OBS_VALUE").over(Window.partitionBy(*group))) * 100.0,
-    ).where(F.col("share").isNotNull())
-    kept = with_share.where(F.col("share") >= threshold).select(*group, "PRODUCTCODE", "OBS_VALUE")
-    others = (
-        with_share.where(F.col("share") < threshold)
-        .groupBy(*group)
-        .agg(F.sum("OBS_VALUE").alias("OBS_VALUE"))
-        .select(*group, F.lit(OTHERS).alias("PRODUCTCODE"), "OBS_VALUE")
+    w = Window.partitionBy(*group)
+    shared = (
+        slice_.withColumn("_share", F.try_divide(F.col("OBS_VALUE"), F.sum("OBS_VALUE").over(w)) * 100.0)
+        .where(F.col("_share").isNotNull())
+        .withColumn("_small", F.col("_share") < threshold)
+    )
+    marked = shared.select(
+        *group, "PRODUCTCODE", "OBS_VALUE", "_small",
+        F.sum(F.when(F.col("_small"), F.col("OBS_VALUE"))).over(w).alias("_others"),
+        F.row_number().over(w.orderBy(F.col("_small").desc())).alias("_rn"),
+    )
+    return marked.where(~F.col("_small") | (F.col("_rn") == 1)).select(
+        *group,
+        F.when(F.col("_small"), F.lit(OTHERS)).otherwise(F.col("PRODUCTCODE")).alias("PRODUCTCODE"),
+        F.when(F.col("_small"), F.col("_others")).otherwise(F.col("OBS_VALUE")).alias("OBS_VALUE"),
     )
-    return kept.unionByName(others)
 
 
 def trillions_label(total: F.Column) -> F.Column:
