@@ -175,3 +175,15 @@ def test_rejects_hide_credentials(spark):
     # Made-up key for the test.
     df = spark.createDataFrame([("https://x.invalid/census/imports/porths?YEAR=2020&key=SECRET123&MONTH=01",)], "url string")
     assert df.select(redact("url").alias("u")).first().u == "https://x.invalid/census/imports/porths?YEAR=2020&MONTH=01"
+
+
+def test_census_request_plan_covers_the_log(spark, fetch_dir):
+    plan = ij.census_request_plan(spark, fetch_dir)
+    rows = plan.collect()
+    urls = {r.url for r in rows}
+    logged = {r["url"] for r in ref.load(fetch_dir) if r["source"] == "census"}
+    assert logged <= urls
+    assert {r.url for r in rows if r.fetched} == logged
+    years = {ref.census_parts(u)[2] for u in logged}
+    assert len(rows) == len(urls) == len(years) * 2 * 2 * 12 * 10
+    assert all("key=" not in u for u in urls)
