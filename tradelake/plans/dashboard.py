@@ -30,6 +30,16 @@ class Lake:
         return self.views[name]
 
 
+def in_month_order(series: DataFrame, *keys: str) -> DataFrame:
+    """Sort a one-code series by month.
+
+    Such a series has at most one row per calendar month, so its rows are
+    merged into one partition (no shuffle) and sorted there; a global sort
+    would add a sampling job and a range shuffle for a few dozen rows.
+    """
+    return series.coalesce(1).sortWithinPartitions(*keys)
+
+
 def partner_volume(lake: Lake, data_type: str = "import", year: int = 2025, month: int = 1) -> DataFrame:
     """Value per partner country for one flow and month, detail rows only."""
     f = flow_named(data_type)
@@ -48,9 +58,9 @@ def _trend_rows(lake: Lake, hts6: int, country: str) -> DataFrame:
 
 def import_trend(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
     """Monthly imports of one HS6 code from one country, in time order."""
-    return (_trend_rows(lake, hts6, country).groupBy("IMPORT_YEAR", "IMPORT_MONTH")
-            .agg(F.sum("GEN_VAL_MO").alias("TOTAL_VAL_MO"))
-            .orderBy("IMPORT_YEAR", "IMPORT_MONTH"))
+    monthly = (_trend_rows(lake, hts6, country).groupBy("IMPORT_YEAR", "IMPORT_MONTH")
+               .agg(F.sum("GEN_VAL_MO").alias("TOTAL_VAL_MO")))
+    return in_month_order(monthly, "IMPORT_YEAR", "IMPORT_MONTH")
 
 
 def tariff_series(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
@@ -63,7 +73,7 @@ def tariff_series(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
     first = (_trend_rows(lake, hts6, country).groupBy(F.col("I_COMMODITY").alias("hts6"))
              .agg(F.min(month_start("IMPORT_YEAR", "IMPORT_MONTH")).alias("first_month")))
     t = lake.view("staged_tariff_timeline").where(F.col("hts6") == hts6)
-    return (t.join(first, "hts6").where(F.col("date_tariff") >= F.col("first_month"))
-            .select("hts6", "date_tariff", "base_mfn_rate", "effective_ad_val_rate",
-                    (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate"))
-            .orderBy("date_tariff"))
+    series = (t.join(first, "hts6").where(F.col("date_tariff") >= F.col("first_month"))
+              .select("hts6", "date_tariff", "base_mfn_rate", "effective_ad_val_rate",
+                      (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate")))
+    return in_month_order(series, "date_tariff")
