@@ -184,32 +184,37 @@ def blanket_monthly_levels(events: DataFrame) -> DataFrame:
     )
 
 
-def blanket_calendar(levels: DataFrame, until: dt.date = TIMELINE_CUTOFF) -> DataFrame:
-    """The blanket level in force in every month from the first level to ``until``.
-
-    Each level is spread over the months from its own month to ``until``;
-    per month, the latest level wins.  The result has at most one row per
-    calendar month, so its size is bounded by the time span, not by the data.
+def blanket_calendar(events: DataFrame, until: dt.date = TIMELINE_CUTOFF) -> DataFrame:
+    """The blanket level in force in every month from the first event to ``until``.
+
+    Each event is spread over the months from its own month start to
+    ``until``; per month, the latest event (by date, then list position)
+    wins.  That is the level of the latest event month at or before the
+    month, so the monthly levels need no separate pass.  The result has at
+    most one row per calendar month: its size is bounded by the time span,
+    not by the data.  ``events`` needs ``event_date``, ``position`` and
+    ``tariff``; monthly levels (``month``, ``tariff``) are accepted too.
     """
+    if "event_date" not in events.columns:
+        events = events.select(F.col("month").alias("event_date"), F.lit(0).alias("position"), "tariff")
     last = F.trunc(F.lit(until), "month")
-    spread = levels.select(
-        "month", "tariff",
-        F.explode(F.when(F.col("month") <= last, F.sequence("month", last, F.expr("interval 1 month")))).alias("in_force"),
-    )
-    return (
-        spread.groupBy("in_force")
-        .agg(F.max_by("tariff", "month").alias("blanket_rate"))
-        .withColumnRenamed("in_force", "month")
+    first = F.trunc("event_date", "month")
+    spread = events.select(
+        "tariff", "event_date", "position",
+        F.explode(F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))).alias("month"),
     )
+    return spread.groupBy("month").agg(
+        F.max_by("tariff", F.struct("event_date", "position")).alias("blanket_rate"))
 
 
-def apply_blanket(timeline: DataFrame, levels: DataFrame, until: dt.date = TIMELINE_CUTOFF) -> DataFrame:
+def apply_blanket(timeline: DataFrame, events: DataFrame, until: dt.date = TIMELINE_CUTOFF) -> DataFrame:
     """Add the blanket level in force in each month (0 before the first) to the
-    effective rate.  Row count is unchanged: the calendar is unique on month."""
+    effective rate.  Row count is unchanged: the calendar is unique on month.
+    ``events`` are blanket events or monthly levels (see :func:`blanket_calendar`)."""
     # The calendar holds at most one row per month up to ``until``, a size
     # bounded by the time span, so it is broadcast and the timeline side is
     # never shuffled for this join.
-    calendar = F.broadcast(blanket_calendar(levels, until))
+    calendar = F.broadcast(blanket_calendar(events, until))
     joined = timeline.join(calendar, "month", "left")
     blanket = F.coalesce(F.col("blanket_rate"), F.lit(0.0))
     return joined.select(
@@ -235,5 +240,5 @@ def surcharge_timeline(schedule: DataFrame, mapping: DataFrame, cutoff: dt.date
 def tariff_timeline(schedule: DataFrame, mapping: DataFrame, events: DataFrame,
                     cutoff: dt.date = TIMELINE_CUTOFF) -> DataFrame:
     """``(hts6, month, base_mfn_rate, surcharge_rate, effective_ad_val_rate)``."""
-    with_blanket = apply_blanket(surcharge_timeline(schedule, mapping, cutoff), blanket_monthly_levels(events), cutoff)
+    with_blanket = apply_blanket(surcharge_timeline(schedule, mapping, cutoff), events, cutoff)
     return with_blanket.drop("blanket_rate")
