@@ -6,7 +6,7 @@ reporter at once; picking one reporter or year is a filter on the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import classify_product, product_label, strict_int
@@ -61,28 +61,27 @@ def share_with_others(slice_: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     year) total; fold the rest into one 'Others' row per group.
 
     Rows whose share is undefined (NULL value or zero total) are dropped, and
-    kept rows are not regrouped.  One shuffle: every window shares the same
-    partitioning (one reporter, flow and year, whose size is bounded by the
-    number of product groups); the first small row of a group carries the
-    group's Others sum and the other small rows are dropped.
+    kept rows are not regrouped.  Group totals and Others sums are partial
+    (map-side) aggregations, so a group swollen by repeated rows is summed in
+    every task before it moves; the totals, one row per group, are joined
+    back to the rows, which adaptive execution broadcasts when they are small
+    and splits by skew when they are not.
     """
     group = ["REPORTER", "flow", "TIME_PERIOD"]
-    w = Window.partitionBy(*group)
+    totals = slice_.groupBy(*group).agg(F.sum("OBS_VALUE").alias("_total"))
     shared = (
-        slice_.withColumn("_share", F.try_divide(F.col("OBS_VALUE"), F.sum("OBS_VALUE").over(w)) * 100.0)
+        slice_.join(totals, group, "inner")
+        .withColumn("_share", F.try_divide(F.col("OBS_VALUE"), F.col("_total")) * 100.0)
         .where(F.col("_share").isNotNull())
-        .withColumn("_small", F.col("_share") < threshold)
     )
-    marked = shared.select(
-        *group, "PRODUCTCODE", "OBS_VALUE", "_small",
-        F.sum(F.when(F.col("_small"), F.col("OBS_VALUE"))).over(w).alias("_others"),
-        F.row_number().over(w.orderBy(F.col("_small").desc())).alias("_rn"),
-    )
-    return marked.where(~F.col("_small") | (F.col("_rn") == 1)).select(
-        *group,
-        F.when(F.col("_small"), F.lit(OTHERS)).otherwise(F.col("PRODUCTCODE")).alias("PRODUCTCODE"),
-        F.when(F.col("_small"), F.col("_others")).otherwise(F.col("OBS_VALUE")).alias("OBS_VALUE"),
+    kept = shared.where(F.col("_share") >= threshold).select(*group, "PRODUCTCODE", "OBS_VALUE")
+    others = (
+        shared.where(F.col("_share") < threshold)
+        .groupBy(*group)
+        .agg(F.sum("OBS_VALUE").alias("OBS_VALUE"))
+        .select(*group, F.lit(OTHERS).alias("PRODUCTCODE"), "OBS_VALUE")
     )
+    return kept.unionByName(others)
 
 
 def trillions_label(total: F.Column) -> F.Column:
