@@ -10,6 +10,8 @@ pre-summed in every task before anything moves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,52 @@ def top_partners(rows: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sum("value").alias("total_value"))
     )
     return _top(totals, "CTY_NAME", k, [])
+
+
+def location_volume(imports: DataFrame, exports: DataFrame, import_flow: Flow, export_flow: Flow,
+                    location: Sequence[str]) -> DataFrame:
+    """Monthly value per flow and US location (port or state) from detail rows.
+
+    Location totals (the location code '-') and country totals (CTY_CODE
+    '-') are left out, as are country groups; one partial aggregation.
+    """
+    code = location[0]
+
+    def rows(df: DataFrame, f: Flow) -> DataFrame:
+        return df.where(~F.col(code).eqNullSafe("-") & ~F.col("CTY_CODE").eqNullSafe("-")
+                        & (F.col("SUMMARY_LVL") == "DET")).select(
+            F.lit(f.name).alias("flow"), *location,
+            strict_int("YEAR", "YEAR").alias("year"), strict_int("MONTH", "MONTH").alias("month"),
+            strict_double(f.value, f.value).alias("value"))
+
+    both = rows(imports, import_flow).unionByName(rows(exports, export_flow))
+    return both.groupBy("flow", *location, "year", "month").agg(F.sum("value").alias("total_value"))
+
+
+ORIGINAL, REVISED = "0", "127"
+
+
+def trade_revisions(imports: DataFrame, exports: DataFrame, import_flow: Flow, export_flow: Flow) -> DataFrame:
+    """Keys (flow, country, district, commodity, year, month) landed both as an
+    original (LAST_UPDATE '0') and as a revision ('127'), with both values.
+
+    One aggregation with conditional sums: no self-join of the trade table.
+    """
+    def rows(df: DataFrame, f: Flow) -> DataFrame:
+        return df.where(F.col("LAST_UPDATE").isin(ORIGINAL, REVISED)).select(
+            F.lit(f.name).alias("flow"), "CTY_CODE", "CTY_NAME", "DISTRICT",
+            strict_int(f.commodity, f.commodity).alias("commodity"),
+            strict_int("YEAR", "YEAR").alias("year"), strict_int("MONTH", "MONTH").alias("month"),
+            "LAST_UPDATE", strict_double(f.value, f.value).alias("value"))
+
+    both = rows(imports, import_flow).unionByName(rows(exports, export_flow))
+    keys = ["flow", "CTY_CODE", "CTY_NAME", "DISTRICT", "commodity", "year", "month"]
+    agg = both.groupBy(*keys).agg(
+        F.count(F.when(F.col("LAST_UPDATE") == ORIGINAL, 1)).alias("_n_original"),
+        F.count(F.when(F.col("LAST_UPDATE") == REVISED, 1)).alias("_n_revised"),
+        F.sum(F.when(F.col("LAST_UPDATE") == ORIGINAL, F.col("value"))).alias("original_value"),
+        F.sum(F.when(F.col("LAST_UPDATE") == REVISED, F.col("value"))).alias("revised_value"),
+    )
+    return agg.where((F.col("_n_original") > 0) & (F.col("_n_revised") > 0)).select(
+        *keys, "original_value", "revised_value",
+        (F.col("revised_value") - F.col("original_value")).alias("change"))

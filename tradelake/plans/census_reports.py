@@ -172,3 +172,57 @@ PERIOD_TO_DATE_SQL = """
 SELECT year, month, make_date(year, month, 1) AS period
 FROM (SELECT DISTINCT CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month FROM import_hs)
 """
+
+
+def state_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly import and export value per US state, state and country totals left out."""
+    return census.location_volume(read_table(spark, data_dir, "import_state"), read_table(spark, data_dir, "export_state"),
+                                  IMPORT, EXPORT, ["STATE"])
+
+
+def port_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly import and export value per port, port and country totals left out."""
+    return census.location_volume(read_table(spark, data_dir, "import_port"), read_table(spark, data_dir, "export_port"),
+                                  IMPORT, EXPORT, ["PORT", "PORT_NAME"])
+
+
+def trade_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District trade keys landed as an original and as a revision, with both values."""
+    return census.trade_revisions(read_table(spark, data_dir, "import_hs"), read_table(spark, data_dir, "export_hs"),
+                                  IMPORT, EXPORT)
+
+
+def _location_sql(kind: str, location: str) -> str:
+    return f"""
+SELECT flow, {location}, year, month, sum(value) AS total_value FROM (
+  SELECT 'import' AS flow, {location}, CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month,
+         CAST(GEN_VAL_MO AS DOUBLE) AS value, CTY_CODE, SUMMARY_LVL FROM import_{kind}
+  UNION ALL
+  SELECT 'export', {location}, CAST(YEAR AS INTEGER), CAST(MONTH AS INTEGER),
+         CAST(ALL_VAL_MO AS DOUBLE), CTY_CODE, SUMMARY_LVL FROM export_{kind})
+WHERE {location.split(',')[0]} IS DISTINCT FROM '-' AND CTY_CODE IS DISTINCT FROM '-' AND SUMMARY_LVL = 'DET'
+GROUP BY flow, {location}, year, month
+"""
+
+
+STATE_VOLUME_SQL = _location_sql("state", "STATE")
+PORT_VOLUME_SQL = _location_sql("port", "PORT, PORT_NAME")
+
+TRADE_REVISIONS_SQL = """
+WITH rows AS (
+  SELECT 'import' AS flow, CTY_CODE, CTY_NAME, DISTRICT, CAST(I_COMMODITY AS INTEGER) AS commodity,
+         CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month, LAST_UPDATE,
+         CAST(GEN_VAL_MO AS DOUBLE) AS value FROM import_hs
+  UNION ALL
+  SELECT 'export', CTY_CODE, CTY_NAME, DISTRICT, CAST(E_COMMODITY AS INTEGER), CAST(YEAR AS INTEGER),
+         CAST(MONTH AS INTEGER), LAST_UPDATE, CAST(ALL_VAL_MO AS DOUBLE) FROM export_hs
+)
+SELECT flow, CTY_CODE, CTY_NAME, DISTRICT, commodity, year, month, original_value, revised_value,
+       revised_value - original_value AS change
+FROM (SELECT flow, CTY_CODE, CTY_NAME, DISTRICT, commodity, year, month,
+             count(*) FILTER (WHERE LAST_UPDATE = '0') AS n_o, count(*) FILTER (WHERE LAST_UPDATE = '127') AS n_r,
+             sum(value) FILTER (WHERE LAST_UPDATE = '0') AS original_value,
+             sum(value) FILTER (WHERE LAST_UPDATE = '127') AS revised_value
+      FROM rows GROUP BY ALL)
+WHERE n_o > 0 AND n_r > 0
+"""
