@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import staging
-from tradelake.plans.timeline import build_timeline
+from tradelake.plans.timeline import TARIFF_TIMELINE_SQL, build_timeline
 from tradelake.schemas import SCHEMAS, TIMELINE_SCHEMA
 from tradelake.session import fresh_dir, unique_name
 from tradelake.sources import lake
@@ -98,3 +98,23 @@ def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.create_database(spark, database, f"{root}/_catalog")
     lake.save_raw_table(read_table(spark, data_dir, "import_hs"), "raw_import_hs", database, f"{root}/raw_import_hs")
     return lake.read_raw_table(spark, "raw_import_hs", database, _columns("import_hs"))
+
+
+# The rebuilt raw table equals its landing table row for row.
+RAW_TABLE_SQL = "SELECT * FROM import_hs"
+
+_VIEW_INPUTS = [("staged_import_hs", "import_hs"), ("staged_export_hs", "export_hs"),
+                ("staged_import_port", "import_port"), ("staged_export_port", "export_port"),
+                ("staged_import_state", "import_state"), ("staged_export_state", "export_state"),
+                ("staged_wits_trade", "wits_trade"), ("staged_wits_tariff", "wits_tariff")]
+
+
+def _refresh_sql(timeline_sql: str) -> str:
+    ctes, _ = timeline_sql.strip().rsplit("SELECT * FROM timeline", 1)
+    counts = [f"SELECT '{v}' AS view, count(*) AS row_count FROM {t}" for v, t in _VIEW_INPUTS]
+    counts.append("SELECT 'staged_tariff_timeline', count(*) FROM timeline")
+    return ctes + "\n" + "\nUNION ALL\n".join(counts)
+
+
+# Row count per staged view: every view is row for row over its landing input.
+REFRESH_LAKEHOUSE_SQL = _refresh_sql(TARIFF_TIMELINE_SQL)
