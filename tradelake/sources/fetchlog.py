@@ -2,8 +2,8 @@
 
 A request may be fetched more than once (retries); its outcome is its latest
 fetch, by ``fetched_at`` then ``request_id``.  :func:`latest_fetch` finds it
-with one hash aggregation keyed by url: each task keeps only its newest fetch
-per url before the shuffle, so retried urls never pile up in one task.
+with a partial (map-side) aggregation keyed by url, so retried urls never
+pile up in one task.
 """
 
 from __future__ import annotations
@@ -11,18 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OUTCOME = ["request_id", "source", "url", "status", "body", "error", "fetched_at"]
 
 
 def latest_fetch(fetches: DataFrame) -> DataFrame:
-    """One row per url: its latest fetch (by fetched_at, then request_id)."""
-    others = [c for c in fetches.columns if c != "url"]
-    return (
+    """One row per url: its latest fetch (by fetched_at, then request_id).
+
+    Only the small key columns are aggregated (url, fetched_at, request_id);
+    the winning request ids are then semi-joined back to the log, so the
+    response bodies never pass through the aggregation's shuffle, and when
+    the id list is small Spark broadcasts it and the bodies stay in place.
+    Request ids identify fetches (one id per fetch).
+    """
+    winners = (
         fetches.groupBy("url")
-        .agg(F.max_by(F.struct(*others), F.struct("fetched_at", "request_id")).alias("f"))
-        .select("url", *[F.col(f"f.{c}").alias(c) for c in others])
-        .select(*fetches.columns)
+        .agg(F.max(F.struct("fetched_at", "request_id")).alias("_k"))
+        .select(F.col("_k.request_id").alias("request_id"))
     )
+    return fetches.join(winners, "request_id", "left_semi").select(*fetches.columns)
 
 
 def last_segment(url: Column | str) -> Column:
