@@ -118,3 +118,48 @@ def test_country_iso3(spark, sf):
     assert got["CÔTE D'IVOIRE"] == "CIV"
     assert got["TOTAL FOR ALL COUNTRIES"] is None
     assert got.get("KOREA, SOUTH", None) is None
+
+
+def _subtotal_rows(spark):
+    # Made-up rows of one commodity and month: two districts, their district total,
+    # and the all-countries total.
+    from tradelake.schemas import SCHEMAS
+    cols = [f.name for f in SCHEMAS["import_hs"].fields]
+    base = {c: None for c in cols}
+    rows = []
+    for cty_code, cty, dist, dist_name, val in [
+        ("5700", "CHINA", "27", "WEST", "60"), ("5700", "CHINA", "10", "EAST", "40"),
+        ("5700", "CHINA", "-", "TOTAL FOR ALL DISTRICTS", "100"),
+        ("-", "TOTAL FOR ALL COUNTRIES", "-", "TOTAL FOR ALL DISTRICTS", "100")]:
+        r = dict(base, CTY_CODE=cty_code, CTY_NAME=cty, DISTRICT=dist, DIST_NAME=dist_name,
+                 I_COMMODITY="940350", I_COMMODITY_SDESC="made-up seats", GEN_VAL_MO=val,
+                 YEAR="2025", MONTH="01", SUMMARY_LVL="DET", COMM_LVL="HS6", LAST_UPDATE="0")
+        rows.append(tuple(r[c] for c in cols))
+    return spark.createDataFrame(rows, SCHEMAS["import_hs"])
+
+
+def test_worked_subtotals(spark):
+    from tradelake.operators import census
+    from tradelake.schemas import IMPORT
+    rows = census.flow_rows(_subtotal_rows(spark), IMPORT)
+    total = lambda **kw: census.commodity_totals(rows, **kw).first().total_value
+    assert total() == 300
+    assert total(country="CHINA") == 200
+    assert total(detail_only=True) == 100
+    assert total(country="", year=0, month=None) == 300
+    assert total(year=2025, month=1) == 300
+    assert census.commodity_totals(rows, year=2024).count() == 0
+    assert {r.CTY_NAME: r.total_value for r in census.country_volume(rows).collect()} == {"CHINA": 100}
+
+
+def test_api_filters_and_paging(spark, sf):
+    expected = oracle(sf, "SELECT count(*) AS n FROM wits_trade WHERE PARTNER = 'WLD' AND TIME_PERIOD = '2020'").n[0]
+    got = api.wits_rows(spark, sf, "trade", partner="WLD", year=2020, limit=10_000)
+    assert got.count() == expected
+    assert got.where((F.col("PARTNER_CTY") != "WLD") | (F.col("TIME_PERIOD") != 2020)).count() == 0
+    assert api.wits_rows(spark, sf, "tariff").columns[4] == "TARIFF_INDICATOR"
+    state = api.state_rows(spark, sf, "export", state="SD", limit=5, offset=2)
+    assert state.columns[-2:] == ["EXPORT_YEAR", "EXPORT_MONTH"]
+    assert state.count() <= 5 and state.where(F.col("STATE_ID") != "SD").count() == 0
+    page = api.read_commodity_rows(spark, sf, "export", country_name="CHINA", limit=3, offset=1)
+    assert page.columns == ["E_COMMODITY", "E_COMMODITY_SDESC", "total_value"] and page.count() == 3
