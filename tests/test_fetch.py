@@ -45,3 +45,15 @@ def test_failed_code_list_is_fatal(spark, replay_dir):
 def test_http_transport_reports_errors_instead_of_raising():
     status, body, error = HttpTransport(timeout=2.0, params={"key": "made-up"})("http://host.invalid/path")
     assert status is None and body is None and error
+
+
+def test_read_payload_files(spark):
+    from tradelake.sources.fetch import read_payload_files
+    folder = tempfile.mkdtemp(prefix="payloads-")
+    # Made-up payloads, one spanning several lines.
+    bodies = {"a.json": '[["A","B"],\n["1","2"]]', "b.xml": "<Structure>\n  <Structures/>\n</Structure>"}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    got = {os.path.basename(r.file): r.body for r in read_payload_files(spark, folder).collect()}
+    assert got == bodies

@@ -26,7 +26,7 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,16 @@ def fetch_payloads(requests: DataFrame, transport, partitions: int = 8, url_col:
     return requests.repartition(partitions).mapInPandas(fetch, schema)
 
 
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Payloads saved one per file (a folder or a glob) as ``(file, body)`` rows.
+
+    Each file is read whole, so a JSON matrix or an XML message spanning many
+    lines stays one body; files are split across tasks, never across bodies.
+    """
+    return (spark.read.format("text").option("wholetext", True).load(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")))
+
+
 def keep_successful(fetched: DataFrame, fatal: F.Column | None = None) -> DataFrame:
     """Successful fetches only: failed data requests are skipped, while a
     failed request matching ``fatal`` (e.g. a code list) fails the job."""
