@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests import replay_reference as ref
+from tests import replay_python as ref
 from tradelake.operators import ingest
 from tradelake.plans import ingest_jobs as ij
 from tradelake.sources import census_json, sdmx
