@@ -6,10 +6,11 @@ bucket by commodity or indicator.  Queries filtering on the year prune whole
 folders; equality filters on the bucket column read one bucket file set; joins
 or aggregations on the bucket column need no shuffle.
 
-Before writing, rows are clustered with a ``REBALANCE`` hint on the partition
-and bucket columns: each task then writes few files, and adaptive execution
-splits an oversized cluster (one country holding a third of the rows) across
-several tasks instead of leaving it to one.
+Before writing, rows are clustered with a ``REBALANCE`` hint on the bucket
+column (or the partition columns of an unbucketed table): each bucket of each
+partition folder is then written as one file, and adaptive execution splits
+an oversized bucket (one country holding a third of the rows) across several
+tasks instead of leaving it to one.
 """
 
 from __future__ import annotations
@@ -46,8 +47,16 @@ RAW_LAYOUTS: dict[str, RawLayout] = {
 def save_table(df: DataFrame, table: str, path: str, partition_by: Sequence[str] = (),
                bucket_by: str | None = None, sort_by: str | None = None, buckets: int = RAW_BUCKETS) -> None:
     """Fully (re)build ``table`` at ``path`` from ``df`` in the given layout."""
-    cluster = [*partition_by, *([bucket_by] if bucket_by else [])]
-    data = df.hint("rebalance", *cluster) if cluster else df
+    if bucket_by:
+        # Hash partitions of the bucket column with as many partitions as
+        # buckets line up with the bucket ids, so each bucket file of a
+        # partition folder is written once; adaptive execution still splits a
+        # bucket that is too big for one task into several files.
+        data = df.hint("rebalance", buckets, bucket_by)
+    elif partition_by:
+        data = df.hint("rebalance", *partition_by)
+    else:
+        data = df
     writer = data.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
