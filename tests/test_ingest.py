@@ -187,3 +187,13 @@ def test_census_request_plan_covers_the_log(spark, fetch_dir):
     years = {ref.census_parts(u)[2] for u in logged}
     assert len(rows) == len(urls) == len(years) * 2 * 2 * 12 * 10
     assert all("key=" not in u for u in urls)
+
+
+def test_landing_returns_refused_months(spark, sf):
+    import tempfile
+    log = spark.read.parquet(f"{sf}/fetch_log.parquet")
+    landing = ij.land_census(spark, log, tempfile.mkdtemp(prefix="landing-") + "/census")
+    got = {(r.flow, r.level, r.year, r.month): (r.prefixes_ok, r.reason) for r in landing.rejected_months.collect()}
+    expected = {k: (n, "incomplete_month" if not acc else "after_empty_year")
+                for k, (n, acc, kept) in ref.months(ref.load(sf)).items() if not kept}
+    assert got == expected and got

@@ -30,3 +30,16 @@ def test_refresh_counts_and_rerun(spark, small):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
     for view in lakehouse.STAGED_OVER_RAW:
         assert spark.table(view).count() >= 0
+
+
+def test_raw_table_rebuild_replaces(spark, small):
+    import tempfile
+    from tradelake.session import unique_name
+    from tradelake.sources import lake
+    from tradelake.sources.tables import read_table
+    root, db = tempfile.mkdtemp(prefix="raw-"), unique_name("lake")
+    lake.create_database(spark, db, root + "/_catalog")
+    hs = read_table(spark, small, "import_hs")
+    for _ in range(2):
+        lake.save_raw_table(hs, "raw_import_hs", db, root + "/raw_import_hs")
+    assert spark.table(f"{db}.raw_import_hs").count() == hs.count()
