@@ -3,8 +3,8 @@ from tradelake.session import fresh_dir, unique_name, work_root
 
 def test_jobs_write_below_the_checkpoint_dir(spark):
     root = work_root(spark)
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    assert ckpt and root.rstrip("/") == ckpt.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert named and root == named.rstrip("/")
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root + "/tradelake/x-")
 
