@@ -124,3 +124,11 @@ def test_no_python_on_executors_in_reports(spark, sf):
     for job in jobs:
         plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_asof_and_iso_joins_keep_row_counts(spark, sf):
+    from tradelake.plans import timeline
+    assert timeline.blanket_asof(spark, sf).count() == timeline.surcharge_in_force(spark, sf).count()
+    assert cr.country_volume_map(spark, sf).count() == cr.country_volume(spark, sf).count()
+    assert cr.country_iso3(spark, sf).count() == (
+        cr.census_rows(spark, sf).select("CTY_NAME").distinct().count())
