@@ -27,12 +27,15 @@ def test_partner_volume_matches_full_report(spark, small, lake):
 
 def test_trend_and_series_match_full_reports(spark, small, lake):
     trend = census.monthly_import_trend(read_table(spark, small, "import_hs"), IMPORT, "CHINA")
-    code = trend.groupBy("I_COMMODITY").count().orderBy(F.desc("count"), "I_COMMODITY").first().I_COMMODITY
+    rated = timeline.staged_tariff_timeline(spark, small).select(F.col("hts6").alias("I_COMMODITY")).distinct()
+    code = (trend.join(rated, "I_COMMODITY", "left_semi").groupBy("I_COMMODITY").count()
+            .orderBy(F.desc("count"), "I_COMMODITY").first().I_COMMODITY)
     expected = [(r.IMPORT_YEAR, r.IMPORT_MONTH, r.TOTAL_VAL_MO)
                 for r in trend.where(F.col("I_COMMODITY") == code).orderBy("IMPORT_YEAR", "IMPORT_MONTH").collect()]
     assert [tuple(r) for r in dashboard.import_trend(lake, code).collect()] == expected
     series = timeline.tariff_series(spark, small).where(F.col("hts6") == code).orderBy("date_tariff")
-    assert [tuple(r) for r in dashboard.tariff_series(lake, code).collect()] == [tuple(r) for r in series.collect()]
+    got = [tuple(r) for r in dashboard.tariff_series(lake, code).collect()]
+    assert got == [tuple(r) for r in series.collect()] and got
     assert dashboard.tariff_series(lake, 999999).count() == 0
 
 

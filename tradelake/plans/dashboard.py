@@ -66,14 +66,15 @@ def import_trend(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
 def tariff_series(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
     """One code's base and effective tariff from its first import month on, in date order.
 
-    The first month is a one-row aggregate joined on the code, so the whole
-    series is one job (no separate subquery job); a code never imported gives
+    A timeline month is kept when some import row of the code is from that
+    month or earlier: a semi-join on the code with a month condition, so no
+    aggregate (and no shuffle) is needed first.  A code never imported gives
     no rows.
     """
-    first = (_trend_rows(lake, hts6, country).groupBy(F.col("I_COMMODITY").alias("hts6"))
-             .agg(F.min(month_start("IMPORT_YEAR", "IMPORT_MONTH")).alias("first_month")))
+    imported = _trend_rows(lake, hts6, country).select(
+        F.col("I_COMMODITY").alias("_code"), month_start("IMPORT_YEAR", "IMPORT_MONTH").alias("_month"))
     t = lake.view("staged_tariff_timeline").where(F.col("hts6") == hts6)
-    series = (t.join(first, "hts6").where(F.col("date_tariff") >= F.col("first_month"))
-              .select("hts6", "date_tariff", "base_mfn_rate", "effective_ad_val_rate",
-                      (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate")))
+    kept = t.join(imported, (t["hts6"] == imported["_code"]) & (t["date_tariff"] >= imported["_month"]), "left_semi")
+    series = kept.select("hts6", "date_tariff", "base_mfn_rate", "effective_ad_val_rate",
+                         (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate"))
     return in_month_order(series, "date_tariff")
