@@ -10,26 +10,36 @@ one year's folder and, for one country, one bucket of it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import month_start
+from tradelake.operators import staging
 from tradelake.operators.census import DISTRICT_TOTAL
 from tradelake.schemas import flow as flow_named
 
 
 @dataclass
 class Lake:
-    """Staged views of a built lake, by view name."""
+    """Staged views of a built lake by view name, and (optionally) the raw
+    tables under them by table name."""
 
     views: dict[str, DataFrame]
+    raw: dict[str, DataFrame] = field(default_factory=dict)
 
     def view(self, name: str) -> DataFrame:
         return self.views[name]
 
 
+def build_lake(spark, data_dir: str, root: str, database: str) -> Lake:
+    """Rebuild the lake below ``root`` and return it for dashboard queries."""
+    from tradelake.plans.lakehouse import refresh_tables
+    raw, views = refresh_tables(spark, data_dir, root, database)
+    return Lake(views, raw)
+
+
 def in_month_order(series: DataFrame, *keys: str) -> DataFrame:
     """Sort a one-code series by month.
 
@@ -51,7 +61,16 @@ def partner_volume(lake: Lake, data_type: str = "import", year: int = 2025, mont
 
 
 def _trend_rows(lake: Lake, hts6: int, country: str) -> DataFrame:
-    v = lake.view("staged_import_hs")
+    if "raw_import_hs" in lake.raw:
+        # Commodity codes are stored as six-digit text and each bucket file is
+        # sorted by them: the zero-padded text predicate reaches the Parquet
+        # reader, which skips row groups by their min/max statistics.  The
+        # integer test on the staged view still decides.
+        raw = lake.raw["raw_import_hs"].where(
+            (F.col("CTY_NAME") == country) & (F.col("I_COMMODITY") == f"{hts6:06d}"))
+        v = staging.stage(raw, "staged_import_hs")
+    else:
+        v = lake.view("staged_import_hs")
     return v.where((F.col("CTY_NAME") == country) & (F.col("I_COMMODITY") == hts6)
                    & ~F.col("DIST_NAME").eqNullSafe(DISTRICT_TOTAL))
 

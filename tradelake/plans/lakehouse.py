@@ -83,8 +83,14 @@ def view_counts(views: dict[str, DataFrame]) -> DataFrame:
 
 def refresh(spark: SparkSession, data_dir: str, root: str, database: str) -> dict[str, DataFrame]:
     """Full rebuild: raw tables, then staged views.  Returns the staged views."""
+    return refresh_tables(spark, data_dir, root, database)[1]
+
+
+def refresh_tables(spark: SparkSession, data_dir: str, root: str,
+                   database: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Full rebuild; returns (raw tables, staged views), both by name."""
     raw = rebuild_raw_tables(spark, landing_inputs(spark, data_dir), database, root)
-    return register_staged(raw)
+    return raw, register_staged(raw)
 
 
 def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
