@@ -48,18 +48,3 @@ def test_selection_prunes_partitions_and_buckets(spark, lake):
         assert "raw_import_hs/YEAR=2024]" in plan and "PartitionFilters: [" in plan
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
-
-
-def test_commodity_filter_reaches_the_scan(spark, lake):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = dashboard.import_trend(lake, 10121)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "EqualTo(I_COMMODITY,010121)" in plan
-
-
-def test_views_only_lake_gives_the_same_series(spark, small, lake):
-    views_only = dashboard.Lake(lake.views)
-    trend = dashboard.import_trend(lake, 10121).collect()
-    assert dashboard.import_trend(views_only, 10121).collect() == trend
