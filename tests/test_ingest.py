@@ -197,3 +197,15 @@ def test_landing_returns_refused_months(spark, sf):
     expected = {k: (n, "incomplete_month" if not acc else "after_empty_year")
                 for k, (n, acc, kept) in ref.months(ref.load(sf)).items() if not kept}
     assert got == expected and got
+
+
+def test_land_census_with_other_fields(spark, sf):
+    import tempfile
+    log = spark.read.parquet(f"{sf}/fetch_log.parquet")
+    fields = ("CTY_NAME", "GEN_VAL_MO", "ALL_VAL_MO", "DISTRICT", "YEAR")
+    landing = ij.land_census(spark, log, tempfile.mkdtemp(prefix="landing-") + "/census", fields=fields)
+    assert landing.landed.columns == ["flow", "level", *fields]
+    full = ij.census_ingest(spark, sf).select("flow", "level", *[c for c in fields if c != "DISTRICT"])
+    got = landing.landed.drop("DISTRICT")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    assert landing.landed.where("DISTRICT IS NOT NULL").count() == 0
