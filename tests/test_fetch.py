@@ -57,3 +57,29 @@ def test_read_payload_files(spark):
             f.write(body)
     got = {os.path.basename(r.file): r.body for r in read_payload_files(spark, folder).collect()}
     assert got == bodies
+
+
+def test_plan_fetch_record_land(spark, sf, replay_dir):
+    from tradelake.operators import ingest
+    from tradelake.plans import ingest_jobs
+    from tradelake.sources.tables import read_table
+    log = read_table(spark, sf, "fetch_log")
+    plan = ingest.wits_request_plan(log).orderBy("year", "product", "indicator", "dataset").limit(3)
+    urls = ingest.sdmx_request_urls(plan, "https://x.invalid/sdmx")
+    first = urls.select("url").first().url
+    assert first.startswith("https://x.invalid/sdmx/data/DF_WITS_TradeStats_") and "?startPeriod=" in first
+    # Made-up response for one planned url; the others are not recorded (404).
+    body = ('<m:GenericData xmlns:m="urn:m" xmlns:g="urn:g"><m:DataSet><g:Series><g:SeriesKey>'
+            '<g:Value id="REPORTER" value="AAA"/></g:SeriesKey><g:Obs><g:ObsDimension id="TIME_PERIOD" value="2017"/>'
+            '<g:ObsValue value="2.5"/><g:Attributes><g:Value id="DATASOURCE" value="d"/></g:Attributes></g:Obs>'
+            '</g:Series></m:DataSet></m:GenericData>')
+    with open(os.path.join(replay_dir, replay_key(first) + ".json"), "w", encoding="utf-8") as f:
+        json.dump({"status": 200, "body": body, "error": None}, f)
+    fetched = fetch_payloads(urls.select("url"), ReplayTransport(replay_dir), partitions=2)
+    log_path = tempfile.mkdtemp(prefix="fetchlog-") + "/fetch_log"
+    ingest_jobs.record_fetches(fetched, "wits", log_path)
+    recorded = spark.read.parquet(log_path)
+    assert recorded.count() == 3 and recorded.select("request_id").distinct().count() == 3
+    landing = ingest_jobs.land_wits(spark, recorded, tempfile.mkdtemp(prefix="wits-") + "/wits")
+    assert [(r.REPORTER, r.OBS_VALUE) for r in landing.landed.collect()] == [("AAA", 2.5)]
+    assert sorted(r.reason for r in landing.rejects.collect()) == ["http_status", "http_status"]
