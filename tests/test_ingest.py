@@ -209,3 +209,12 @@ def test_land_census_with_other_fields(spark, sf):
     got = landing.landed.drop("DISTRICT")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     assert landing.landed.where("DISTRICT IS NOT NULL").count() == 0
+
+
+def test_census_plan_with_field_list(spark):
+    years = spark.createDataFrame([(2024,)], "y int")
+    plan = ingest.census_request_plan(years, "https://x.invalid/census", flows=("import",), levels=("statehs",),
+                                      with_fields=True)
+    rows = plan.collect()
+    assert len(rows) == 12 * 10
+    assert rows[0].url.endswith("&get=" + ",".join(ingest.CENSUS_LEVEL_FIELDS[("import", "statehs")]))
