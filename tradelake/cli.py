@@ -14,6 +14,8 @@ import argparse
 import inspect
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
 from tradelake.plans import api, census_reports, ingest_jobs, lakehouse, timeline, wits_reports
 
 MODULES = (census_reports, wits_reports, timeline, api, ingest_jobs, lakehouse)
@@ -26,7 +28,8 @@ def jobs() -> dict[str, Callable]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters) == ["spark", "data_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -46,42 +46,42 @@ def staged_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, data_dir, CHINA_SHARE_BY_YEAR_SQL, {"country": "CHINA"})
 
 
-def staged_import_hs(spark, data_dir):
+def staged_import_hs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed district-level monthly imports."""
     return staged_view(spark, data_dir, "staged_import_hs")
 
 
-def staged_export_hs(spark, data_dir):
+def staged_export_hs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed district-level monthly exports."""
     return staged_view(spark, data_dir, "staged_export_hs")
 
 
-def staged_import_port(spark, data_dir):
+def staged_import_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly imports by port."""
     return staged_view(spark, data_dir, "staged_import_port")
 
 
-def staged_export_port(spark, data_dir):
+def staged_export_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly exports by port."""
     return staged_view(spark, data_dir, "staged_export_port")
 
 
-def staged_import_state(spark, data_dir):
+def staged_import_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly imports by state."""
     return staged_view(spark, data_dir, "staged_import_state")
 
 
-def staged_export_state(spark, data_dir):
+def staged_export_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly exports by state."""
     return staged_view(spark, data_dir, "staged_export_state")
 
 
-def staged_wits_trade(spark, data_dir):
+def staged_wits_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed annual WITS trade aggregates."""
     return staged_view(spark, data_dir, "staged_wits_trade")
 
 
-def staged_wits_tariff(spark, data_dir):
+def staged_wits_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed annual WITS tariff aggregates."""
     return staged_view(spark, data_dir, "staged_wits_tariff")
 
