@@ -20,6 +20,7 @@ CASES = [
     (api.port_page, api.PORT_PAGE_SQL),
     (api.state_page, api.STATE_PAGE_SQL),
     (api.paginate, api.PAGINATE_SQL),
+    (api.staged_sql, api.STAGED_SQL_SQL),
     (cr.union_batches, cr.UNION_BATCHES_SQL),
     (cr.dash_cast, cr.DASH_CAST_SQL),
     (cr.period_to_date, cr.PERIOD_TO_DATE_SQL),

@@ -29,8 +29,9 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str, args: dict | None = No
     return spark.sql(sql, args=args or {})
 
 
-# Yearly China import value next to the US world import total, over the staged views.
-CHINA_SHARE_BY_YEAR_SQL = """
+# Spark SQL run by ``staged_sql``: yearly China import value next to the world
+# import total, over the staged views (detail rows only).
+CHINA_SHARE_BY_YEAR_QUERY = """
 SELECT IMPORT_YEAR,
        sum(CASE WHEN CTY_NAME = :country THEN GEN_VAL_MO END) AS country_value,
        sum(GEN_VAL_MO) AS all_value,
@@ -43,7 +44,7 @@ GROUP BY IMPORT_YEAR
 
 def staged_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller SQL over the staged views; here a yearly China import share."""
-    return run_sql(spark, data_dir, CHINA_SHARE_BY_YEAR_SQL, {"country": "CHINA"})
+    return run_sql(spark, data_dir, CHINA_SHARE_BY_YEAR_QUERY, {"country": "CHINA"})
 
 
 def staged_import_hs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +197,14 @@ FROM import_hs GROUP BY 1, 2
 ORDER BY commodity ASC NULLS FIRST, description ASC NULLS FIRST, total_value ASC NULLS FIRST
 LIMIT 10
 """
+
+# The ``staged_sql`` result stated over the landing table, in DuckDB.
+STAGED_SQL_SQL = """
+SELECT CAST(YEAR AS INTEGER) AS IMPORT_YEAR,
+       sum(CASE WHEN CTY_NAME = 'CHINA' THEN CAST(GEN_VAL_MO AS DOUBLE) END) AS country_value,
+       sum(CAST(GEN_VAL_MO AS DOUBLE)) AS all_value,
+       count(*) AS n_rows
+FROM import_hs
+WHERE CTY_CODE <> '-' AND DISTRICT <> '-' AND SUMMARY_LVL = 'DET'
+GROUP BY 1
+"""
