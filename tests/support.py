@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -27,28 +28,27 @@ def oracle(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    """A comparable form of one value: NULL-likes as None, floats rounded,
+    dates and midnight timestamps as ISO dates, numpy scalars as Python ones."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)[:10] if len(str(v)) >= 10 and str(v)[10:].strip("0: ") == "" else str(v)
-    if isinstance(v, (bool,)):
-        return v
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if isinstance(v, dt.datetime):
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
     return v
 
 
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
-                                or (v is not None and not isinstance(v, (str, bytes)) and pd.isna(v) is True)
-                                else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is not None, str(type(x)), x if x is not None else 0) for x in r))
+    """Rows as normalized tuples, in a total order (NULLs first)."""
+    rows = [tuple(_norm(v) for v in rec) for rec in pdf[columns].itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple((x is not None, str(type(x)), x if x is not None else 0) for x in r))
 
 
 def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
