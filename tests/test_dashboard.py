@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelake.operators import census
-from tradelake.plans import dashboard, lakehouse, timeline
+from tradelake.plans import dashboard, timeline
 from tradelake.schemas import IMPORT
 from tradelake.session import unique_name
 from tradelake.sources.tables import read_table

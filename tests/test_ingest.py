@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests import replay_python as ref
 from tradelake.operators import ingest

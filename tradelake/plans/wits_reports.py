@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradelake.functions.columns import classify_product as classify, product_label as label
 from tradelake.operators import wits
