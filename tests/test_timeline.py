@@ -23,6 +23,7 @@ CASES = [
     (tl.tariff_series, tl.TARIFF_SERIES_SQL),
     (tl.trade_vs_tariff, tl.TRADE_VS_TARIFF_SQL),
     (tl.tariff_weighted_imports, tl.TARIFF_WEIGHTED_IMPORTS_SQL),
+    (tl.tariff_changes, tl.TARIFF_CHANGES_SQL),
     (tl.hts_normalize, tl.HTS_NORMALIZE_SQL),
     (tl.coerce_dates, tl.COERCE_DATES_SQL),
     (tl.cap_end_dates, tl.CAP_END_DATES_SQL),
@@ -103,3 +104,13 @@ def test_sentinel_only_in_ad_valorem_is_kept(spark, worked):
 def test_timeline_unique_per_month(spark, sf):
     df = tl.build_timeline(spark, sf)
     assert df.count() == df.select("hts6", "month").distinct().count()
+
+
+def test_worked_rate_changes(worked):
+    schedule, mapping, events = worked
+    changes = tariffs.rate_changes(tariffs.tariff_timeline(schedule, mapping, events))
+    got = {(r.hts6, r.month.strftime("%Y-%m")): (round(r.previous_rate, 9), round(r.effective_ad_val_rate, 9))
+           for r in changes.collect()}
+    assert got == {("010121", "2025-02"): (0.075, 0.10), ("940350", "2025-02"): (0.03, 0.38),
+                   ("940350", "2025-03"): (0.38, 0.48), ("940350", "2025-04"): (0.48, 1.53),
+                   ("940350", "2025-05"): (1.53, 1.28), ("940350", "2025-06"): (1.28, 0.13)}

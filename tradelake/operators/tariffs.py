@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import (
@@ -242,3 +242,20 @@ def tariff_timeline(schedule: DataFrame, mapping: DataFrame, events: DataFrame,
     """``(hts6, month, base_mfn_rate, surcharge_rate, effective_ad_val_rate)``."""
     with_blanket = apply_blanket(surcharge_timeline(schedule, mapping, cutoff), events, cutoff)
     return with_blanket.drop("blanket_rate")
+
+
+def rate_changes(timeline: DataFrame) -> DataFrame:
+    """Months in which a code's effective rate differs from its previous
+    timeline month: (hts6, month, previous_rate, effective_ad_val_rate, change).
+
+    A window per code ordered by month; each window group holds one code's
+    months, a size bounded by the calendar.
+    """
+    w = Window.partitionBy("hts6").orderBy("month")
+    prev = timeline.select("hts6", "month", "effective_ad_val_rate",
+                           F.lag("effective_ad_val_rate").over(w).alias("previous_rate"),
+                           F.lag("month").over(w).alias("_previous_month"))
+    changed = prev.where(F.col("_previous_month").isNotNull()
+                         & ~F.col("effective_ad_val_rate").eqNullSafe(F.col("previous_rate")))
+    return changed.select("hts6", "month", "previous_rate", "effective_ad_val_rate",
+                          (F.col("effective_ad_val_rate") - F.col("previous_rate")).alias("change"))

@@ -165,6 +165,11 @@ def tariff_weighted_imports(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.try_divide(F.col("estimated_duty"), F.col("covered_value")).alias("average_rate"))
 
 
+def tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every HS6 code and month whose effective tariff differs from the month before."""
+    return tariffs.rate_changes(build_timeline(spark, data_dir))
+
+
 # Column-function value tables over the schedule.
 
 def hts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +327,14 @@ FROM (SELECT t.month, sum(t.TOTAL_VAL_MO) AS import_value,
       FROM trade t LEFT JOIN staged s ON t.hts6 = s.hts6 AND t.month = s.date_tariff
       GROUP BY t.month)
 """
+TARIFF_CHANGES_SQL = _PREPARED_SQL + """
+SELECT hts6, month, previous_rate, effective_ad_val_rate, effective_ad_val_rate - previous_rate AS change
+FROM (SELECT hts6, month, effective_ad_val_rate,
+             lag(effective_ad_val_rate) OVER (PARTITION BY hts6 ORDER BY month) AS previous_rate,
+             lag(month) OVER (PARTITION BY hts6 ORDER BY month) AS previous_month
+      FROM timeline)
+WHERE previous_month IS NOT NULL AND effective_ad_val_rate IS DISTINCT FROM previous_rate
+"""
 HTS_NORMALIZE_SQL = """
 SELECT hts8 AS raw_hts8, p AS hts8, substr(p, 1, 6) AS hts6
 FROM (SELECT hts8, CASE WHEN length(hts8) < 8 THEN lpad(hts8, 8, '0') ELSE hts8 END AS p FROM tariff_schedule)
