@@ -24,6 +24,7 @@ CASES = [
     (tl.trade_vs_tariff, tl.TRADE_VS_TARIFF_SQL),
     (tl.tariff_weighted_imports, tl.TARIFF_WEIGHTED_IMPORTS_SQL),
     (tl.tariff_changes, tl.TARIFF_CHANGES_SQL),
+    (tl.imports_around_tariff_changes, tl.IMPORTS_AROUND_TARIFF_CHANGES_SQL),
     (tl.hts_normalize, tl.HTS_NORMALIZE_SQL),
     (tl.coerce_dates, tl.COERCE_DATES_SQL),
     (tl.cap_end_dates, tl.CAP_END_DATES_SQL),

@@ -170,6 +170,29 @@ def tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.rate_changes(build_timeline(spark, data_dir))
 
 
+def imports_around_tariff_changes(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """China imports of a code before and after each change of its effective tariff.
+
+    For every row of ``tariff_changes``: ``value_before`` sums the code's
+    monthly China imports in the ``months`` months before the change month,
+    ``value_after`` in the change month and the ``months - 1`` after it
+    (NULL when no import falls in the window).  An equi-join on the code with
+    a month-range condition: each code meets only its own months.
+    """
+    trade = census.monthly_trade_by_month_start(read_table(spark, data_dir, "import_hs"), IMPORT, "CHINA")
+    changes = tariffs.rate_changes(staging.stage_timeline(build_timeline(spark, data_dir))
+                                   .withColumnRenamed("date_tariff", "month"))
+    t = trade.select(F.col("hts6").alias("_code"), F.col("month").alias("_trade_month"), "TOTAL_VAL_MO")
+    start, end = F.add_months(F.col("month"), -months), F.add_months(F.col("month"), months)
+    joined = changes.join(t, (changes["hts6"] == t["_code"]) & (t["_trade_month"] >= start)
+                          & (t["_trade_month"] < end), "left")
+    before = F.col("_trade_month") < F.col("month")
+    return joined.groupBy("hts6", "month", "previous_rate", "effective_ad_val_rate").agg(
+        F.sum(F.when(before, F.col("TOTAL_VAL_MO"))).alias("value_before"),
+        F.sum(F.when(~before, F.col("TOTAL_VAL_MO"))).alias("value_after"),
+    )
+
+
 # Column-function value tables over the schedule.
 
 def hts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +358,22 @@ FROM (SELECT hts6, month, effective_ad_val_rate,
       FROM timeline)
 WHERE previous_month IS NOT NULL AND effective_ad_val_rate IS DISTINCT FROM previous_rate
 """
+IMPORTS_AROUND_TARIFF_CHANGES_SQL = _PREPARED_SQL + """
+, changes AS (
+  SELECT hts6, date_tariff AS month, previous_rate, effective_ad_val_rate FROM (
+    SELECT hts6, date_tariff, effective_ad_val_rate,
+           lag(effective_ad_val_rate) OVER (PARTITION BY hts6 ORDER BY date_tariff) AS previous_rate,
+           lag(date_tariff) OVER (PARTITION BY hts6 ORDER BY date_tariff) AS previous_month
+    FROM staged)
+  WHERE previous_month IS NOT NULL AND effective_ad_val_rate IS DISTINCT FROM previous_rate
+)
+SELECT c.hts6, c.month, c.previous_rate, c.effective_ad_val_rate,
+       sum(CASE WHEN t.month < c.month THEN t.TOTAL_VAL_MO END) AS value_before,
+       sum(CASE WHEN t.month >= c.month THEN t.TOTAL_VAL_MO END) AS value_after
+FROM changes c
+LEFT JOIN trade t ON t.hts6 = c.hts6 AND t.month >= c.month - INTERVAL 3 MONTH AND t.month < c.month + INTERVAL 3 MONTH
+GROUP BY c.hts6, c.month, c.previous_rate, c.effective_ad_val_rate
+"""
 HTS_NORMALIZE_SQL = """
 SELECT hts8 AS raw_hts8, p AS hts8, substr(p, 1, 6) AS hts6
 FROM (SELECT hts8, CASE WHEN length(hts8) < 8 THEN lpad(hts8, 8, '0') ELSE hts8 END AS p FROM tariff_schedule)
