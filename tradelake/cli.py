@@ -5,7 +5,8 @@
     python -m tradelake run tariff_timeline /data/landing --out /data/out/timeline --format parquet
 
 A job is any public function of a ``tradelake.plans`` module that takes
-``(spark, data_dir)`` and returns a DataFrame.
+``(spark, data_dir)`` (further parameters keep their defaults) and returns a
+DataFrame.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ def jobs() -> dict[str, Callable]:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters) == ["spark", "data_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
+            params = list(sig.parameters.values())
+            takes_data = [p.name for p in params[:2]] == ["spark", "data_dir"]
+            rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if takes_data and rest_defaulted and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return dict(sorted(found.items()))
 
