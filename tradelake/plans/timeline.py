@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions import columns as fn
+from tradelake.functions.columns import strict_int
 from tradelake.operators import census, staging, tariffs
 from tradelake.schemas import IMPORT, TIMELINE_SCHEMA
 from tradelake.session import fresh_dir
@@ -180,8 +181,11 @@ def imports_around_tariff_changes(spark: SparkSession, data_dir: str, months: in
     a month-range condition: each code meets only its own months.
     """
     trade = census.monthly_trade_by_month_start(read_table(spark, data_dir, "import_hs"), IMPORT, "CHINA")
-    changes = tariffs.rate_changes(staging.stage_timeline(build_timeline(spark, data_dir))
-                                   .withColumnRenamed("date_tariff", "month"))
+    # Changes are found on the text code, whose hash partitioning the HS6
+    # rollup already produced (no extra shuffle for the window), then keyed
+    # by the integer code the trade side uses.
+    changes = tariffs.rate_changes(build_timeline(spark, data_dir)).withColumn(
+        "hts6", strict_int("hts6", "hts6"))
     t = trade.select(F.col("hts6").alias("_code"), F.col("month").alias("_trade_month"), "TOTAL_VAL_MO")
     start, end = F.add_months(F.col("month"), -months), F.add_months(F.col("month"), months)
     joined = changes.join(t, (changes["hts6"] == t["_code"]) & (t["_trade_month"] >= start)
