@@ -164,3 +164,14 @@ def test_api_filters_and_paging(spark, sf):
     assert state.count() <= 5 and state.where(F.col("STATE_ID") != "SD").count() == 0
     page = api.read_commodity_rows(spark, sf, "export", country_name="CHINA", limit=3, offset=1)
     assert page.columns == ["E_COMMODITY", "E_COMMODITY_SDESC", "total_value"] and page.count() == 3
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_export_pages_with_filters_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    for view, rows in (("staged_export_port", lambda **kw: api.port_rows(spark, data_dir, "export", **kw)),
+                       ("staged_export_state", lambda **kw: api.state_rows(spark, data_dir, "export", **kw))):
+        cols = ", ".join(f"{name} ASC NULLS FIRST" for name, _, _ in staging.VIEWS[view][1])
+        sql = (f"SELECT * FROM ({api._staged_select(view)}) WHERE CTY_NAME = 'CHINA' AND EXPORT_YEAR = 2024 "
+               f"ORDER BY {cols} LIMIT 7 OFFSET 3")
+        assert_same(rows(country_name="CHINA", year=2024, limit=7, offset=3), oracle(data_dir, sql))
