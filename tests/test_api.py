@@ -175,3 +175,14 @@ def test_export_pages_with_filters_match_sql(spark, request, which):
         sql = (f"SELECT * FROM ({api._staged_select(view)}) WHERE CTY_NAME = 'CHINA' AND EXPORT_YEAR = 2024 "
                f"ORDER BY {cols} LIMIT 7 OFFSET 3")
         assert_same(rows(country_name="CHINA", year=2024, limit=7, offset=3), oracle(data_dir, sql))
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_wits_tariff_page_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    view = "staged_wits_tariff"
+    cols = ", ".join(f"{name} ASC NULLS FIRST" for name, _, _ in staging.VIEWS[view][1])
+    sql = (f"SELECT * FROM ({api._staged_select(view)}) WHERE PARTNER_CTY = 'WLD' AND TIME_PERIOD = 2020 "
+           f"ORDER BY {cols} LIMIT 5 OFFSET 1")
+    assert_same(api.wits_rows(spark, data_dir, "tariff", partner="WLD", year=2020, limit=5, offset=1),
+                oracle(data_dir, sql))
