@@ -186,3 +186,14 @@ def test_wits_tariff_page_matches_sql(spark, request, which):
            f"ORDER BY {cols} LIMIT 5 OFFSET 1")
     assert_same(api.wits_rows(spark, data_dir, "tariff", partner="WLD", year=2020, limit=5, offset=1),
                 oracle(data_dir, sql))
+
+
+def test_commodity_rows_api_matches_sql(spark, sf):
+    sql = """
+    SELECT CAST(I_COMMODITY AS INTEGER) AS I_COMMODITY, I_COMMODITY_SDESC, sum(CAST(GEN_VAL_MO AS DOUBLE)) AS total_value
+    FROM import_hs WHERE CTY_NAME = 'CHINA' AND CAST(YEAR AS INTEGER) = 2024 AND CAST(MONTH AS INTEGER) = 6
+    GROUP BY 1, 2
+    ORDER BY 1 ASC NULLS FIRST, 2 ASC NULLS FIRST, 3 ASC NULLS FIRST LIMIT 10 OFFSET 5
+    """
+    got = api.read_commodity_rows(spark, sf, "import", country_name="CHINA", year=2024, month=6, limit=10, offset=5)
+    assert_same(got, oracle(sf, sql))
