@@ -36,3 +36,14 @@ def test_worked_shares(spark):
     assert wits.unpivot_flows(wits.import_export_compare(shares)).count() == 8
     totals = wits.annual_totals(df).collect()[0]
     assert (totals.import_total, totals.export_total) == (1000.0, 1000.0)
+
+
+@pytest.mark.parametrize("group", ["SoP", "Broad"])
+def test_other_classifications_match_sql(spark, sf, group):
+    from tradelake.operators import wits
+    from tradelake.sources.tables import read_table
+    sql = wr._WORLD_ROWS_SQL + f"""
+    SELECT REPORTER, flow, TIME_PERIOD, PRODUCTCODE, product_group, OBS_VALUE FROM world
+    WHERE product_group = '{group}' AND PRODUCTCODE IS DISTINCT FROM 'Total'
+    """
+    assert_same(wits.annual_product_slice(read_table(spark, sf, "wits_trade"), group), oracle(sf, sql))
