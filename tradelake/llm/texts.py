@@ -11,8 +11,11 @@ from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Texts are taken together until they hold this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -21,6 +24,12 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: 1: letters a to z, 2: signs other than the apostrophe.
+_KIND = np.array([1 if 97 <= c <= 122 else 2 if chr(c) in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~" else 0 for c in range(256)], np.uint8)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes evenly (the splitmix64 finaliser)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -65,12 +74,12 @@ class Words:
 
     ``bounds`` are the texts' byte offsets and the end; ``starts`` and ``ends``
     the words' byte ranges; ``first`` the index of each text's first word, and
-    the number of words.
+    the number of words.  Words also end where ``edge`` is set.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, edge: np.ndarray | None = None):
         self.data, self.bounds = data, bounds
-        edge = np.zeros(len(data) + 1, bool)
+        edge = np.zeros(len(data) + 1, bool) if edge is None else edge
         edge[bounds] = True
         space = _SPACE[data]
         begins, stops = ~space, ~space
@@ -101,10 +110,39 @@ class Words:
         at = np.flatnonzero(left >= length)
         return at, window_hashes(self.hashes, length)[at]
 
+    def pieces(self) -> Words:
+        """The words in lower case (A to Z), cut between letters and signs, which leaves fewer different ones."""
+        data = _LOWER[self.data]
+        kind = _KIND[data]
+        edge = np.zeros(len(data) + 1, bool)
+        edge[1:-1] = kind[1:] + kind[:-1] == 3
+        return Words(data, self.bounds, edge)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums of the words' values over each text."""
+        return np.bincount(self.text_of, values, len(self.counts)) if len(self) else np.zeros(len(self.counts))
+
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
 
+class KnownWords(dict):
+    """Numbers the words of one block after another by their hashes."""
+
+    def __missing__(self, key: int) -> int:
+        self[key] = at = len(self)
+        return at
+
+    def number(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number, and where each word that is new stands, in the order of their numbers."""
+        known = len(self)
+        codes, distinct = pd.factorize(words.hashes)
+        at = np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64, len(distinct))
+        some = np.empty(len(distinct), np.int64)
+        some[codes] = np.arange(len(codes))
+        return at[codes], some[at >= known]
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of ``hashes[i : i + length]`` for each i; those that pass the end mean nothing."""
     out = np.zeros(len(hashes), np.uint64)
@@ -114,6 +152,12 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def remainder(doc_id: str | Column, of: int) -> Column:
+    """The crc32 of the id as text modulo ``of``, by which documents are held out; 0 without an id."""
+    column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
+    return F.coalesce(F.crc32(column.cast("string").cast("binary")) % of, F.lit(0))
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Rows of Arrow batches, a block at a time, with the words of ``column``."""
     for batch in batches:

@@ -153,10 +153,10 @@ def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            ids = batch.column("ids")
+            found = np.bincount(np.frombuffer(pa.concat_arrays([ids]).buffers()[2] or b"", kind), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

@@ -14,15 +14,14 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import regex
 
-from .texts import Words
+from .texts import KnownWords, Words
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 #: A task forgets its words once it knows this many.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -30,36 +29,11 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class _Numbered(dict):
-    """Numbers keys as they come; ``new`` counts those since it was last reset."""
-
-    new = 0
-
-    def __missing__(self, key: int) -> int:
-        self[key] = at = len(self)
-        self.new += 1
-        return at
-
-
-class _Pieces(dict):
-    """The model's ids of each piece of a word."""
-
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenize = tokenizer.model.tokenize
-        # The model reads UTF-8 bytes as characters of its own.
-        self.spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"}
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self[piece] = [t.id for t in self.tokenize(piece.translate(self.spelling))]
-        return ids
-
-
-#: How the vocabulary's own tokenizer cuts lower-case words into pieces.
+#: How the vocabulary's own tokenizer cuts lower-case text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Words of these characters have no special tokens, no combining marks and one lower-case form.
+#: Pieces of these characters have no special tokens, no combining marks and one lower-case form.
 _PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
-
+_LETTERS = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
 
 class Encoder:
     """Encodes texts and ends each with ``end_id``."""
@@ -72,12 +46,13 @@ class Encoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(vocabulary), end_id
         steps = json.loads(vocabulary)["pre_tokenizer"].get("pretokenizers", [{}])
         self.plain = steps[0].get("pattern") == {"Regex": PIECES}
-        self.cut = regex.compile(PIECES).findall
+        self.cut, self.tokenize = regex.compile(PIECES).findall, self.tokenizer.model.tokenize
+        # The model reads UTF-8 bytes as characters of its own.
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _LETTERS} if self.plain else {}
         self._forget()
 
     def _forget(self) -> None:
-        self.index = _Numbered()
-        self.pieces = _Pieces(self.tokenizer) if self.plain else {}
+        self.index = KnownWords()
         self.ids, self.n_ids = np.empty(1 << 16, np.uint32), 0
         self.begin, self.length = np.empty(1 << 15, np.int64), np.empty(1 << 15, np.int64)
         self.index[None] = 0  # the end of a text
@@ -98,25 +73,23 @@ class Encoder:
 
     def _encode_word(self, word: bytes) -> list[int]:
         text = word.decode(errors="replace")
+        if self.plain and text.isascii() and text.isalpha():
+            return [t.id for t in self.tokenize(text.lower())]
         if self.plain and _PLAIN.fullmatch(text):
-            cut = self.cut(text.lower())
-            return self.pieces[cut[0]] if len(cut) == 1 else [i for piece in cut for i in self.pieces[piece]]
+            return [t.id for piece in self.cut(text.lower()) for t in self.tokenize(piece.translate(self.spelling))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's number of ids."""
         if len(self.index) > KNOWN_WORDS:
             self._forget()
+        if self.plain and b"<|" not in words.data.tobytes():  # else there may be special tokens
+            words = words.pieces()
         n_texts, known = len(words.counts), len(self.index)
-        codes, distinct = pd.factorize(words.hashes)
-        at = np.fromiter(map(self.index.__getitem__, distinct.tolist()), np.int64, len(distinct))
-        if self.index.new:
-            some = np.empty(len(distinct), np.int64)
-            some[codes] = np.arange(len(codes))
-            self._store(known, [self._encode_word(words.word(i)) for i in some[at >= known]])
-            self.index.new = 0
+        at, new = self.index.number(words)
+        self._store(known, [self._encode_word(words.word(i)) for i in new])
         sequence = np.zeros(len(words) + n_texts, np.int64)
-        sequence[np.arange(len(words)) + words.text_of] = at[codes]
+        sequence[np.arange(len(words)) + words.text_of] = at
         lengths = self.length[sequence]
         stops = np.cumsum(lengths)
         ids = self.ids[np.arange(stops[-1] if len(stops) else 0) + np.repeat(self.begin[sequence] - stops + lengths, lengths)]
