@@ -110,6 +110,10 @@ class Words:
         at = np.flatnonzero(left >= length)
         return at, window_hashes(self.hashes, length)[at]
 
+    def lower(self) -> Words:
+        """The words in lower case (A to Z)."""
+        return Words(_LOWER[self.data], self.bounds)
+
     def pieces(self) -> Words:
         """The words in lower case (A to Z), cut between letters and signs, which leaves fewer different ones."""
         data = _LOWER[self.data]
