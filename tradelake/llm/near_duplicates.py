@@ -122,14 +122,13 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b", (F.length("text_a") + F.length("text_b")).cast("long").alias("size")).mapInArrow(run, "a long, b long, similarity double")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """``doc_id`` and ``class_id``, the smallest ``doc_id`` among those it is tied to, for every row.
+def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and text ``key``, and for each key its smallest ``doc_id`` and the ``root`` of its class.
 
     Equal texts are one; two different ones are linked when their bags of
     shingles have a weighted Jaccard similarity of ``threshold`` or more, and
     classes are what links connect.  NULL counts as an empty text; a text of
-    fewer than five words is one shingle.  Rows that repeat a ``doc_id`` are
-    kept; rows without one have the class of their text.
+    fewer than five words is one shingle.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +168,29 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     keys = ids.join(roots, F.col("key") == F.col("node"), "left").select("key", "doc_id", F.coalesce("root", "key").alias("root"))
+    return signed.select("doc_id", "key"), keys
+
+
+def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class of near-duplicates, for every row.
+
+    Rows that repeat a ``doc_id`` are kept, each with the class of its text, and
+    so are rows without one.  See ``text_classes`` for what ties documents.
+    """
+    rows, keys = text_classes(docs, threshold)
     classes = keys.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = keys.select("key", "root").join(classes, "root").select("key", "class_id")
-    return signed.select("doc_id", "key").join(named, "key").select("doc_id", "class_id")
+    return rows.join(keys.select("key", "root").join(classes, "root"), "key").select("doc_id", "class_id")
+
+
+def one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each class of near-duplicates, all columns as given."""
+    no_id = F.lit(-(1 << 63)).cast("long")
+    _, keys = text_classes(docs, threshold)
+    first = keys.groupBy("root").agg(F.min(F.struct(F.coalesce("doc_id", no_id).alias("id"), "key")).alias("first"))
+    first = first.select(F.col("first.key").alias("first_key"), F.col("first.id").alias("first_id"))
+    keyed = docs.withColumns({"row_key": F.xxhash64(F.coalesce("text", F.lit(""))), "row_id": F.coalesce(F.col("doc_id").cast("long"), no_id)})
+    kept = keyed.join(first, (F.col("row_key") == F.col("first_key")) & (F.col("row_id") == F.col("first_id")), "left_semi")
+    return kept.dropDuplicates(["row_key", "row_id"]).drop("row_key", "row_id")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
