@@ -96,19 +96,20 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (its hash), ``n`` and ``last`` byte of every lower-case word in the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n, last = KnownWords(), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        known, hashes, n, last = KnownWords(), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.fromiter(known, np.uint64, len(known)).view(np.int64)), pa.array(n), pa.array(last)], ["word", "n", "last"])
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n), pa.array(last)], ["word", "n", "last"])
 
         for _, words in blocks(batches):
             words = words.lower()
             at, new = known.number(words)
+            hashes = np.concatenate([hashes, words.hashes[new]])
             n = np.concatenate([n, np.zeros(len(new), np.int64)]) + np.bincount(at, minlength=len(known))
             last = np.concatenate([last, words.data[words.ends[new] - 1].astype(np.int64) % SHARED])
             if len(known) > KNOWN_WORDS:
                 yield counted()
-                known, n, last = KnownWords(), n[:0], last[:0]
+                known, hashes, n, last = KnownWords(), hashes[:0], n[:0], last[:0]
         yield counted()
 
     counts = docs.select("text").mapInArrow(run, "word long, n long, last long")

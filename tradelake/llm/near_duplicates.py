@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import store
-from .texts import Words, blocks, mix
+from .texts import Words, blocks, mix, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -94,8 +94,7 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
 def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each pair of texts."""
     n = len(a)
-    batch = pa.RecordBatch.from_arrays([pa.concat_arrays([a, b])], ["text"])
-    (_, words), = blocks([batch], limit=1 << 62)
+    words = words_of(pa.concat_arrays([a, b]))
     texts, hashes = shingles(words)
     pair, second = texts % n, texts >= n
     codes, _ = pd.factorize(mix(hashes + pair.astype(np.uint64)))

@@ -130,21 +130,34 @@ class Words:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
 
-class KnownWords(dict):
-    """Numbers the words of one block after another by their hashes."""
+class KnownWords:
+    """Numbers the words of one block after another by their hashes.
 
-    def __missing__(self, key: int) -> int:
-        self[key] = at = len(self)
-        return at
+    A word displaces one with the same low bits of the hash, and gets a new
+    number when it comes again, so memory is fixed.
+    """
+
+    def __init__(self, taken: int = 0):
+        """Numbers begin after ``taken``."""
+        self.n = taken
+        self.hashes, self.numbers = np.zeros(1 << 21, np.uint64), np.zeros(1 << 21, np.int32)
+        self.hashes[0] = 1  # no word's place is empty
+
+    def __len__(self) -> int:
+        return self.n
 
     def number(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number, and where each word that is new stands, in the order of their numbers."""
-        known = len(self)
         codes, distinct = pd.factorize(words.hashes)
-        at = np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64, len(distinct))
+        place = distinct & np.uint64(len(self.hashes) - 1)
+        at, new = self.numbers[place], self.hashes[place] != distinct
+        at[new] = np.arange(self.n, self.n + new.sum())
+        self.n += int(new.sum())
+        self.numbers[place[new]] = at[new]
+        self.hashes[place[new]] = distinct[new]
         some = np.empty(len(distinct), np.int64)
         some[codes] = np.arange(len(codes))
-        return at[codes], some[at >= known]
+        return at[codes], some[new]
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -162,17 +175,22 @@ def remainder(doc_id: str | Column, of: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % of, F.lit(0))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def words_of(texts: pa.Array) -> Words:
+    """The words of some texts; NULL is an empty one."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return Words(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Rows of Arrow batches, a block at a time, with the words of ``column``."""
-    for batch in batches:
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_binary())
-        if not len(texts):
-            continue
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    for part in (batch.slice(i, 512) for batch in batches for i in range(0, len(batch), 512)):
+        ends = np.cumsum(pc.fill_null(pc.binary_length(part.column(column)), 0).to_numpy())
         at = 0
-        while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
-            yield batch.slice(at, to - at), Words(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+        while at < len(part):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_BYTES, "right")))
+            rows = part.slice(at, to - at)
+            yield rows, words_of(rows.column(column))
             at = to

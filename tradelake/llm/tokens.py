@@ -52,10 +52,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index = KnownWords()
+        self.index = KnownWords(taken=1)  # 0 is the end of a text
         self.ids, self.n_ids = np.empty(1 << 16, np.uint32), 0
         self.begin, self.length = np.empty(1 << 15, np.int64), np.empty(1 << 15, np.int64)
-        self.index[None] = 0  # the end of a text
         self._store(0, [[self.end_id]])
 
     def _store(self, at: int, found: list[list[int]]) -> None:
