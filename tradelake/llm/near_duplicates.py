@@ -5,7 +5,7 @@ processes of points over time and over the signature's components, one for each
 dyadic range of its count; a component's value is its first point, so two
 documents agree in a component with the probability of their weighted Jaccard
 similarity.  Most shingles end before their first point.  Documents that agree
-in a band of components are compared with the lowest of them, shingle by
+in a band of components are compared with the most typical of them, shingle by
 shingle, and what that leaves open is compared in full.
 """
 
@@ -27,6 +27,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8, all bands fail to match with a probability of 0.0002.
 BANDS, ROWS = 16, 4
+#: Texts of a large band that are compared with as many others at a time, about.
+BLOCK = 256
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +123,66 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b", (F.length("text_a") + F.length("text_b")).cast("long").alias("size")).mapInArrow(run, "a long, b long, similarity double")
 
 
+def open_blocks(rooted: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Blocks of texts to compare: those of a band that its hub isn't tied to, and all of the band.
+
+    ``rooted`` has the ``band``, ``hub`` and present ``root`` of each ``key``.
+    Bands whose texts are one class already are left out.
+    """
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high AND size > 2")
+    tied = links.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.lit(True).alias("tied"))
+    members = rooted.where("key != hub").join(split.select("band", "size"), "band").join(tied, ["key", "hub"], "left").join(texts, "key")
+    blocked = members.withColumn("block", F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / BLOCK)))
+    text = F.struct("key", "root", "text")
+    every = blocked.groupBy("band", "block").agg(F.collect_list(text).alias("members"))
+    loose = blocked.where("tied IS NULL").groupBy("band", "block").agg(F.collect_list(text).alias("loose"))
+    return loose.drop("block").join(every.drop("block"), "band").select("loose", "members")
+
+
+def link_blocks(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is alike between two blocks of texts, without those that add nothing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                left, right = (batch.column(c)[row].values for c in ("loose", "members"))
+                n, keys, roots = len(left), *(np.concatenate([x.field(c).to_numpy() for x in (left, right)]) for c in ("key", "root"))
+                x, y = np.nonzero(similarities(pa.concat_arrays([left.field("text"), right.field("text")]), n) >= threshold)
+                group, found = {}, []
+                for i, j in zip(x.tolist(), (y + n).tolist(), strict=True):
+                    a, b = (_top(group, int(roots[k])) for k in (i, j))
+                    if a != b:
+                        group[a] = b
+                        found.append((keys[i], keys[j]))
+                yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return pairs.mapInArrow(run, "a long, b long")
+
+
+def _top(group: dict[int, int], node: int) -> int:
+    while node in group:
+        node = group[node]
+    return node
+
+
+def similarities(texts: pa.Array, n: int) -> np.ndarray:
+    """Weighted Jaccard similarities of the first ``n`` texts with each of the others."""
+    text, hashes = shingles(words_of(texts))
+    total = np.bincount(text, minlength=len(texts)).astype(np.float32)
+    # The k-th time that a text has a shingle is an item of its own, so bags become sets.
+    items = pd.DataFrame({"text": text, "hash": hashes})
+    items["time"] = items.groupby(["text", "hash"]).cumcount()
+    code = pd.factorize(mix(hashes + items["time"].to_numpy(np.uint64)))[0]
+    common = np.zeros((n, len(texts) - n), np.float32)
+    order = np.argsort(code, kind="stable")
+    for low in range(0, code.max(initial=-1) + 1, 4096):  # a few items at a time
+        at = order[slice(*np.searchsorted(code[order], [low, low + 4096]))]
+        held = np.zeros((len(texts), 4096), np.float32)
+        held[text[at], code[at] - low] = 1
+        common += held[:n] @ held[n:].T
+    return common / np.maximum(total[:n, None] + total[n:] - common, 1)
+
+
 def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Each row's ``doc_id`` and text ``key``, and for each key its smallest ``doc_id`` and the ``root`` of its class.
 
@@ -142,9 +204,14 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     ids = signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
     # One row for each different text and band that at least two of them share.
+    # Of a group of edited copies, the text they were made from has the most
+    # company over all its bands, and is closest to all: it is the hub.
     members = signed.select("key", F.explode("bands").alias("band")).distinct()
-    hubs = members.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").select("band", "hub")
-    members, _ = store(members.join(hubs, "band"), "bands")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared, _ = store(members.join(sizes, "band"), "bands")
+    company = shared.groupBy("key").agg(F.sum("size").alias("company"))
+    hubs = shared.join(company, "key").groupBy("band").agg(F.max(F.struct("company", "key")).getField("key").alias("hub"))
+    members, _ = store(shared.select("band", "key").join(hubs, "band"), "hubs")
 
     pairs = members.where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
     first = keyed.join(ids.select(F.col("key").alias("k"), F.col("doc_id").alias("i")), (F.col("key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i"))).select("key", "text")
@@ -152,17 +219,9 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     links = compared.where(F.col("similarity") >= threshold).select("a", "b")
     roots = connected_components(links)
 
-    # Two texts of a band may be alike though the hub isn't tied to both.  Distances
-    # obey the triangle inequality, so the hub's rule out most of the pairs.
+    # Two texts of a band may be alike though the hub isn't tied to both.
     rooted = members.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "hub", F.coalesce("root", "key").alias("root"))
-    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    far = rooted.join(split, "band").where("key != hub").join(compared, (F.col("key") == F.col("a")) & (F.col("hub") == F.col("b"))).select("band", "key", "root", "similarity")
-    loose = far.where(F.col("similarity") < threshold).alias("x")
-    open_ = loose.join(far.alias("y"), "band").where(
-        (F.col("x.root") != F.col("y.root")) & ((F.col("y.similarity") >= threshold) | (F.col("x.key") < F.col("y.key"))) & (F.abs(F.col("x.similarity") - F.col("y.similarity")) <= 1 - threshold)
-    ).select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")).distinct()
-    more, _ = store(compare(open_, first), "compared_again")
-    more = more.where(F.col("similarity") >= threshold).select("a", "b")
+    more, _ = store(link_blocks(open_blocks(rooted, links, first), threshold), "more_links")
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
