@@ -198,16 +198,17 @@ def trade_revisions(imports: DataFrame, exports: DataFrame, import_flow: Flow, e
     """Keys (flow, country, district, commodity, year, month) landed both as an
     original (LAST_UPDATE '0') and as a revision ('127'), with both values.
 
-    One aggregation with conditional sums: no self-join of the trade table.
+    Rows that were landed twice count once; subtotals are left out.  One aggregation with conditional sums: no self-join of the trade table.
     """
     def rows(df: DataFrame, f: Flow) -> DataFrame:
-        return df.where(F.col("LAST_UPDATE").isin(ORIGINAL, REVISED)).select(
+        detail = (F.col("SUMMARY_LVL") == "DET") & (F.col("CTY_CODE") != "-") & (F.col("DISTRICT") != "-")
+        return df.where(F.col("LAST_UPDATE").isin(ORIGINAL, REVISED) & detail).select(
             F.lit(f.name).alias("flow"), "CTY_CODE", "CTY_NAME", "DISTRICT",
             strict_int(f.commodity, f.commodity).alias("commodity"),
             strict_int("YEAR", "YEAR").alias("year"), strict_int("MONTH", "MONTH").alias("month"),
             "LAST_UPDATE", strict_double(f.value, f.value).alias("value"))
 
-    both = rows(imports, import_flow).unionByName(rows(exports, export_flow))
+    both = rows(imports, import_flow).unionByName(rows(exports, export_flow)).distinct()
     keys = ["flow", "CTY_CODE", "CTY_NAME", "DISTRICT", "commodity", "year", "month"]
     agg = both.groupBy(*keys).agg(
         F.count(F.when(F.col("LAST_UPDATE") == ORIGINAL, 1)).alias("_n_original"),

@@ -16,7 +16,8 @@ DASH = '"-"'
 
 
 def _json_value(col: Column, dash_nulls: bool) -> Column:
-    rendered = F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+    array = F.to_json(F.array(col))
+    rendered = F.substring(array, F.lit(2), F.length(array) - 2)  # without the brackets
     if dash_nulls:
         return F.when(col.isNull(), F.lit(DASH)).otherwise(rendered)
     return F.when(col.isNull(), F.lit("null")).otherwise(rendered)

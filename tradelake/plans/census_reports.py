@@ -210,12 +210,14 @@ PORT_VOLUME_SQL = _location_sql("port", "PORT, PORT_NAME")
 
 TRADE_REVISIONS_SQL = """
 WITH rows AS (
-  SELECT 'import' AS flow, CTY_CODE, CTY_NAME, DISTRICT, CAST(I_COMMODITY AS INTEGER) AS commodity,
+  SELECT DISTINCT 'import' AS flow, CTY_CODE, CTY_NAME, DISTRICT, CAST(I_COMMODITY AS INTEGER) AS commodity,
          CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month, LAST_UPDATE,
          CAST(GEN_VAL_MO AS DOUBLE) AS value FROM import_hs
+  WHERE SUMMARY_LVL = 'DET' AND CTY_CODE <> '-' AND DISTRICT <> '-'
   UNION ALL
-  SELECT 'export', CTY_CODE, CTY_NAME, DISTRICT, CAST(E_COMMODITY AS INTEGER), CAST(YEAR AS INTEGER),
+  SELECT DISTINCT 'export', CTY_CODE, CTY_NAME, DISTRICT, CAST(E_COMMODITY AS INTEGER), CAST(YEAR AS INTEGER),
          CAST(MONTH AS INTEGER), LAST_UPDATE, CAST(ALL_VAL_MO AS DOUBLE) FROM export_hs
+  WHERE SUMMARY_LVL = 'DET' AND CTY_CODE <> '-' AND DISTRICT <> '-'
 )
 SELECT flow, CTY_CODE, CTY_NAME, DISTRICT, commodity, year, month, original_value, revised_value,
        revised_value - original_value AS change

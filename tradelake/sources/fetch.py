@@ -38,6 +38,10 @@ RESULT_FIELDS = [
 ]
 
 
+#: Responses that a task holds at a time.
+GROUP = 16
+
+
 class HttpTransport:
     """GET over HTTP(S) with a timeout; ``params`` (e.g. an API key) are
     appended to every url at request time only."""
@@ -87,7 +91,7 @@ def fetch_payloads(requests: DataFrame, transport, partitions: int = 8, url_col:
     schema = T.StructType(requests.schema.fields + RESULT_FIELDS)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole.iloc[i : i + GROUP] for whole in batches for i in range(0, len(whole), GROUP)):
             results = [transport(u) for u in batch[url_col]]
             out = batch.copy()
             out["status"] = pd.array([r[0] for r in results], dtype="Int32")
@@ -99,6 +103,19 @@ def fetch_payloads(requests: DataFrame, transport, partitions: int = 8, url_col:
     return requests.repartition(partitions).mapInPandas(fetch, schema)
 
 
+def replay_payloads(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The request columns with the response recorded for each url; one that isn't is a 404.
+
+    ``recorded`` has one row per ``url`` with ``status``, ``body`` and ``error``.
+    """
+    answers = recorded.select("url", "status", "body", "error", F.lit(True).alias("_recorded"))
+    joined = requests.join(answers, "url", "left")
+    return joined.withColumns({
+        "status": F.when(F.col("_recorded"), F.col("status")).otherwise(404),
+        "error": F.when(F.col("_recorded"), F.col("error")).otherwise("not recorded"),
+    }).drop("_recorded")
+
+
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Payloads saved one per file (a folder or a glob) as ``(file, body)`` rows.
 

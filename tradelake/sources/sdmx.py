@@ -56,6 +56,14 @@ OBSERVATION_FIELDS = ("FREQ", "REPORTER", "PARTNER", "PRODUCTCODE", "INDICATOR",
                       "TIME_PERIOD", "DATASOURCE", "NOMENCODE")
 
 
+def ends_with_root(body: Column, root: str) -> Column:
+    """True when the message's root element closes once, with nothing but comments after it."""
+    close, rest = rf"</([\w.\-]+:)?{root}\s*>", r"\s*(<!--.*?-->\s*)*$"
+    empty = rf"<([\w.\-]+:)?{root}(\s[^<>]*)?/>"
+    once = F.regexp_count(body, F.lit(close)) + F.regexp_count(body, F.lit(empty)) == 1
+    return once & (body.rlike("(?s)" + close + rest) | body.rlike("(?s)" + empty + rest))
+
+
 def _nonnull(arr: Column) -> Column:
     return F.filter(arr, lambda x: x.isNotNull())
 
@@ -91,7 +99,7 @@ def state_of(body: Column, msg: Column, obs: Column) -> Column:
     empty_body, malformed, missing_attributes and non_numeric_value."""
     return (
         F.when(is_empty(body), F.lit("empty_body"))
-        .when(msg["_corrupt_record"].isNotNull() | ~body.rlike(GENERIC_ROOT), F.lit("malformed"))
+        .when(msg["_corrupt_record"].isNotNull() | ~body.rlike(GENERIC_ROOT) | ~ends_with_root(body, "GenericData"), F.lit("malformed"))
         .when(~F.forall(obs, lambda o: o["has_attributes"]), F.lit("missing_attributes"))
         .when(~F.forall(obs, lambda o: F.coalesce(o["value"].rlike(DECIMAL), F.lit(False))),
               F.lit("non_numeric_value"))
@@ -145,7 +153,7 @@ def with_structure_state(fetches: DataFrame, keep: Sequence[str]) -> DataFrame:
     parsed = fetches.select(*keep, "body", parse_structure(F.col("body")).alias("_msg"))
     return parsed.select(
         *keep,
-        (~is_empty(F.col("body")) & F.col("_msg")["_corrupt_record"].isNull()).alias("_ok"),
+        (~is_empty(F.col("body")) & F.col("_msg")["_corrupt_record"].isNull() & ends_with_root(F.col("body"), "Structure")).alias("_ok"),
         codes_of(F.col("_msg")).alias("_codes"),
     )
 
