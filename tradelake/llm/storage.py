@@ -7,10 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import fresh_dir
 
 
-def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """``df`` as written to a new shared folder, which a lost executor can't take along, and that folder."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def store(df: DataFrame, name: str, batch_bytes: int = 8 << 20) -> tuple[DataFrame, str]:
+    """``df`` as written to a new shared folder, which a lost executor can't take along, and that folder.
+
+    Python gets the rows in batches of about ``batch_bytes``, so rows that hold
+    many texts don't pile up in an executor's memory.
+    """
+    path, before = fresh_dir(df.sparkSession, name), df.sparkSession.conf.get(_BATCH, None)
+    df.sparkSession.conf.set(_BATCH, batch_bytes)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            df.sparkSession.conf.unset(_BATCH)
+        else:
+            df.sparkSession.conf.set(_BATCH, before)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
