@@ -48,3 +48,17 @@ def test_selection_prunes_partitions_and_buckets(spark, lake):
         assert "raw_import_hs/YEAR=2024]" in plan and "PartitionFilters: [" in plan
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+
+
+def test_selection_holds_the_panels_of_the_default_code(spark, small, lake):
+    code = dashboard.default_code(lake)
+    series = timeline.tariff_series(spark, small)
+    trend = census.monthly_import_trend(read_table(spark, small, "import_hs"), IMPORT, "CHINA")
+    rated = trend.join(series.select(F.col("hts6").alias("I_COMMODITY")).distinct(), "I_COMMODITY")
+    totals = {r.I_COMMODITY: r.total for r in rated.groupBy("I_COMMODITY").agg(F.sum("TOTAL_VAL_MO").alias("total")).collect()}
+    assert code == (940350 if 940350 in totals else min(totals, key=lambda c: (-(totals[c] or 0), c)))
+    panels = {r.panel: r["count"] for r in dashboard.dashboard_selection(spark, small).groupBy("panel").count().collect()}
+    volume = census.country_volume(census.flow_rows(read_table(spark, small, "import_hs"), IMPORT))
+    expected = {"volume": volume.where("year = 2025 AND month = 1").count(), "trend": trend.where(F.col("I_COMMODITY") == code).count(),
+                "tariff": series.where(F.col("hts6") == code).count()}
+    assert panels == {name: n for name, n in expected.items() if n}

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import census, paging, records, staging
+from tradelake.plans.timeline import staged_tariff_timeline
 from tradelake.schemas import IMPORT, flow
 from tradelake.sources.tables import read_table
 
@@ -19,7 +20,8 @@ def register_staged_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Register every staged view as a temporary view of this session."""
     for view in staging.VIEWS:
         staged_view(spark, data_dir, view).createOrReplaceTempView(view)
-    return list(staging.VIEWS)
+    staged_tariff_timeline(spark, data_dir).createOrReplaceTempView("staged_tariff_timeline")
+    return [*staging.VIEWS, "staged_tariff_timeline"]
 
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str, args: dict | None = None) -> DataFrame:

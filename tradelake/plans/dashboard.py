@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import month_start
 from tradelake.operators.census import DISTRICT_TOTAL
 from tradelake.schemas import flow as flow_named
+from tradelake.session import fresh_dir, unique_name
 
 
 @dataclass
@@ -39,16 +40,6 @@ def build_lake(spark, data_dir: str, root: str, database: str) -> Lake:
     return Lake(views, raw)
 
 
-def in_month_order(series: DataFrame, *keys: str) -> DataFrame:
-    """Sort a one-code series by month.
-
-    Such a series has at most one row per calendar month, so its rows are
-    merged into one partition (no shuffle) and sorted there; a global sort
-    would add a sampling job and a range shuffle for a few dozen rows.
-    """
-    return series.coalesce(1).sortWithinPartitions(*keys)
-
-
 def partner_volume(lake: Lake, data_type: str = "import", year: int = 2025, month: int = 1) -> DataFrame:
     """Value per partner country for one flow and month, detail rows only."""
     f = flow_named(data_type)
@@ -69,21 +60,57 @@ def import_trend(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
     """Monthly imports of one HS6 code from one country, in time order."""
     monthly = (_trend_rows(lake, hts6, country).groupBy("IMPORT_YEAR", "IMPORT_MONTH")
                .agg(F.sum("GEN_VAL_MO").alias("TOTAL_VAL_MO")))
-    return in_month_order(monthly, "IMPORT_YEAR", "IMPORT_MONTH")
+    return monthly.orderBy("IMPORT_YEAR", "IMPORT_MONTH")
 
 
 def tariff_series(lake: Lake, hts6: int, country: str = "CHINA") -> DataFrame:
     """One code's base and effective tariff from its first import month on, in date order.
 
-    A timeline month is kept when some import row of the code is from that
-    month or earlier: a semi-join on the code with a month condition, so no
-    aggregate (and no shuffle) is needed first.  A code never imported gives
-    no rows.
+    A code never imported gives no rows.
     """
-    imported = _trend_rows(lake, hts6, country).select(
-        F.col("I_COMMODITY").alias("_code"), month_start("IMPORT_YEAR", "IMPORT_MONTH").alias("_month"))
+    first = _trend_rows(lake, hts6, country).agg(F.min(month_start("IMPORT_YEAR", "IMPORT_MONTH")).alias("first_month"))
     t = lake.view("staged_tariff_timeline").where(F.col("hts6") == hts6)
-    kept = t.join(imported, (t["hts6"] == imported["_code"]) & (t["date_tariff"] >= imported["_month"]), "left_semi")
+    kept = t.join(F.broadcast(first), F.col("date_tariff") >= F.col("first_month"))  # one row
     series = kept.select("hts6", "date_tariff", "base_mfn_rate", "effective_ad_val_rate",
                          (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate"))
-    return in_month_order(series, "date_tariff")
+    return series.orderBy("date_tariff")
+
+
+DEFAULT_CODE = 940350
+
+
+def default_code(lake: Lake, preferred: int = DEFAULT_CODE, country: str = "CHINA") -> int:
+    """``preferred`` if it has a tariff series, else the code with one that is imported most."""
+    rows = lake.view("staged_import_hs").where((F.col("CTY_NAME") == country) & ~F.col("DIST_NAME").eqNullSafe(DISTRICT_TOTAL))
+    imports = rows.groupBy(F.col("I_COMMODITY").alias("hts6")).agg(
+        F.sum("GEN_VAL_MO").alias("total"), F.min(month_start("IMPORT_YEAR", "IMPORT_MONTH")).alias("first_month"))
+    rated = lake.view("staged_tariff_timeline").groupBy("hts6").agg(F.max("date_tariff").alias("last_month"))
+    best = (rated.join(imports, "hts6").where("last_month >= first_month")
+            .orderBy(F.col("hts6") != preferred, F.desc_nulls_last("total"), "hts6").first())
+    return best.hts6 if best else preferred
+
+
+def selection(lake: Lake, data_type: str = "import", year: int = 2025, month: int = 1,
+              hts6: int | None = None) -> DataFrame:
+    """All panels of one dashboard view: 'volume' per partner, and one code's 'trend' and 'tariff' by month."""
+    code = default_code(lake) if hts6 is None else hts6
+
+    def panel(name: str, partner: str | None, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"panel": F.lit(name)} | ({"CTY_NAME": F.lit(partner)} if partner else {}))
+
+    volume = panel("volume", None, partner_volume(lake, data_type, year, month)).withColumn("month", F.make_date(F.lit(year), F.lit(month), F.lit(1)))
+    trend = panel("trend", "CHINA", import_trend(lake, code)).select(
+        "panel", "CTY_NAME", month_start("IMPORT_YEAR", "IMPORT_MONTH").alias("month"), F.lit(code).alias("hts6"),
+        F.col("TOTAL_VAL_MO").alias("total_value"))
+    tariff = panel("tariff", "CHINA", tariff_series(lake, code)).withColumnRenamed("date_tariff", "month")
+    return volume.unionByName(trend, True).unionByName(tariff, True).select(
+        "panel", "CTY_NAME", "month", "hts6", "total_value", "base_mfn_rate", "effective_ad_val_rate", "percent_ad_val_rate")
+
+
+def dashboard_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the part of the lake that the dashboard reads, and answer its default view from it."""
+    from tradelake.plans import lakehouse
+    inputs = {name: table for name, table in lakehouse.landing_inputs(spark, data_dir).items()
+              if name in ("import_hs", "export_hs", "tariff_timeline")}
+    raw = lakehouse.rebuild_raw_tables(spark, inputs, unique_name("lake"), fresh_dir(spark, "dashboard"))
+    return selection(Lake(lakehouse.register_staged(raw), raw))

@@ -47,24 +47,27 @@ def landing_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def rebuild_raw_tables(spark: SparkSession, inputs: dict[str, DataFrame], database: str, root: str,
                        parallelism: int = 4) -> dict[str, DataFrame]:
-    """Rebuild all nine raw tables below ``root`` in ``database``; the tables read back."""
+    """Rebuild the raw tables of ``inputs`` below ``root`` in ``database``; the tables read back."""
     lake.create_database(spark, database, f"{root}/_catalog")
+    layouts = {name: layout for name, layout in lake.RAW_LAYOUTS.items() if layout.landing in inputs}
 
     def build(name: str) -> None:
         lake.save_raw_table(inputs[lake.RAW_LAYOUTS[name].landing], name, database, f"{root}/{name}")
 
-    # The nine tables are independent, so their write jobs run concurrently
+    # The tables are independent, so their write jobs run concurrently
     # and share the cluster instead of queueing one after another.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(build, lake.RAW_LAYOUTS))
+        list(pool.map(build, layouts))
     return {name: lake.read_raw_table(spark, name, database, _columns(layout.landing))
-            for name, layout in lake.RAW_LAYOUTS.items()}
+            for name, layout in layouts.items()}
 
 
 def register_staged(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Register the nine staged views over the raw tables as temporary views."""
+    """Register the staged views over the given raw tables as temporary views."""
     views = {}
     for view, raw_name in STAGED_OVER_RAW.items():
+        if raw_name not in raw:
+            continue
         df = staging.stage_timeline(raw[raw_name]) if view == "staged_tariff_timeline" else staging.stage(raw[raw_name], view)
         df.createOrReplaceTempView(view)
         views[view] = df
