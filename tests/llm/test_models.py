@@ -52,6 +52,21 @@ def test_toxic_words_count_and_names_of_groups_do_not(spark, none):
     assert toxicity.score_toxicity(none, toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
 
 
+def test_insults_are_known_by_their_stem(spark):
+    r = random.Random(5)
+
+    def text(*stems: str) -> str:
+        words = [stem + "".join(r.choice("abcdefgh") for _ in range(9)) for stem in stems]  # made-up words, each seen once
+        return " ".join([*(f"w{r.randrange(50)}" for _ in range(20)), *words])
+
+    rows = [(i, text(*(["grubel"] * 3 if i % 4 == 0 else ["grubel", "landor"])), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(x[0], x[2]) for x in rows], "doc_id long, toxic int"))
+    asked = [(1, text("grubel", "grubel", "grubel")), (2, text("grubel")), (3, text("landor", "landor"))]
+    score = dict(toxicity.score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model).collect())
+    assert score[1] > 0.9 and max(score[2], score[3]) < toxicity.THRESHOLD
+
+
 def test_sparse_sites_are_judged_by_the_corpus(spark):
     rows = [(i, "good" if i % 2 else "bad", None, 3.0 if i % 2 else -3.0) for i in range(2000)] + [(9999, "new", None, -3.0)]
     shares = {r.site: r for r in quality.site_shares(spark.createDataFrame(rows, "doc_id long, site string, section string, evidence double")).collect()}

@@ -1,7 +1,8 @@
 """Toxicity of texts, with like scores for like statements about any group.
 
 A logistic regression over the words whose presence tells toxic from other
-documents.  In training, each document that names a group gets a counterpart
+documents, and over stems with several different words each, which catch
+inflected and compound insults that are rare as whole words.  In training, each document that names a group gets a counterpart
 that names another one instead, and differences between the two scores are
 penalised, so the name of a group hardly counts by itself.
 """
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from .sampling import labelled_sample
 from .storage import discard, store
-from .texts import Words, blocks, remainder
+from .texts import Words, blocks, hash_spans, mix, remainder
 
 #: Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE = 10_000
-#: Words that the model weighs, at most, and how surely each must tell toxic texts from others.
+#: Words and stems that the model weighs, at most, and how surely each must tell toxic texts from others.
 FEATURES, MIN_Z = 1000, 7.0
+#: Bytes of a longer word's beginning that are its stem.
+STEM = 6
 THRESHOLD = 0.3
 
 #: Names of groups, each list interchangeable in a sentence.
@@ -40,46 +43,77 @@ IDENTITY_TERMS = [
 ]
 
 
-def word_hashes(terms: list[str]) -> np.ndarray:
+def term_words(terms: list[str]) -> Words:
     data = [t.encode() for t in terms]
-    return Words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])).pieces().hashes
+    return Words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])).pieces()
+
+
+def word_hashes(terms: list[str]) -> np.ndarray:
+    return term_words(terms).hashes
+
+
+def stem_hashes(words: Words, at: np.ndarray) -> np.ndarray:
+    """Hashes of the stems of some words, 0 for words that are no longer than a stem."""
+    starts, ends = words.starts[at], words.ends[at]
+    return np.where(ends - starts > STEM, hash_spans(words.data, starts, np.minimum(ends, starts + STEM)), np.uint64(0))
+
+
+def marks(words: Words, group_stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and hashes of what may tell them apart, each pair once.
+
+    These are a text's words, and for the n-th different word with one stem the
+    stem and n.  Stems of groups' names are left out.
+    """
+    words = words.pieces()
+    at = np.flatnonzero(~pd.Series(mix(words.hashes + words.text_of.astype(np.uint64))).duplicated().to_numpy())
+    text, stems = words.text_of[at], stem_hashes(words, at)
+    use = (stems != 0) & ~np.isin(stems, group_stems)
+    of, stems = text[use], stems[use]
+    nth = pd.Series(stems).groupby(mix(stems + of.astype(np.uint64))).cumcount().to_numpy(np.uint64)
+    return np.concatenate([text, of]), np.concatenate([words.hashes[at], mix(stems + nth + np.uint64(1))])
 
 
 class Features:
-    """Finds a set of words, by their hashes, in texts."""
+    """Finds a set of marks, by their hashes, in texts."""
 
     def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes)
-        self.maybe = np.zeros(1 << 16, bool)  # most words are told apart by 16 bits
+        self.hashes, self.group_stems = np.sort(hashes), group_stems()
+        self.maybe = np.zeros(1 << 16, bool)  # most marks are told apart by 16 bits
         self.maybe[self.hashes & np.uint64(0xFFFF)] = True
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of text and feature, each pair once."""
-        at = np.flatnonzero(self.maybe[words.hashes & np.uint64(0xFFFF)])
-        feature = np.searchsorted(self.hashes, words.hashes[at])
-        hit = self.hashes[np.minimum(feature, len(self.hashes) - 1)] == words.hashes[at] if len(self.hashes) else np.zeros(len(at), bool)
-        pairs = np.unique(words.text_of[at[hit]] * len(self.hashes) + feature[hit])
+        text, hashes = marks(words, self.group_stems)
+        at = np.flatnonzero(self.maybe[hashes & np.uint64(0xFFFF)])
+        feature = np.searchsorted(self.hashes, hashes[at])
+        hit = self.hashes[np.minimum(feature, len(self.hashes) - 1)] == hashes[at] if len(self.hashes) else np.zeros(len(at), bool)
+        pairs = np.unique(text[at[hit]] * len(self.hashes) + feature[hit])
         return np.divmod(pairs, max(1, len(self.hashes)))
 
 
-def telling_words(sample: DataFrame) -> np.ndarray:
-    """Hashes of the words whose documents are toxic far more or less often than others."""
+def group_stems() -> np.ndarray:
+    words = term_words([term for terms in IDENTITY_TERMS for term in terms])
+    return stem_hashes(words, np.arange(len(words)))
+
+
+def telling_marks(sample: DataFrame) -> np.ndarray:
+    """Hashes of the marks whose documents are toxic far more or less often than others."""
+    named = group_stems()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in blocks(batches):
-            words, toxic = words.pieces(), rows.column("toxic").to_numpy()
-            seen = pd.DataFrame({"text": words.text_of, "word": words.hashes.view(np.int64)}).drop_duplicates()
-            found = seen.assign(toxic=toxic[seen["text"]]).groupby("word")["toxic"].agg(["size", "sum"])
-            yield pa.RecordBatch.from_arrays([pa.array(found.index.to_numpy()), pa.array(found["size"].to_numpy()), pa.array(found["sum"].to_numpy().astype(np.int64))], ["word", "n", "t"])
+            text, hashes = marks(words, named)
+            found = pd.DataFrame({"mark": hashes.view(np.int64), "toxic": rows.column("toxic").to_numpy()[text]}).groupby("mark")["toxic"].agg(["size", "sum"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.index.to_numpy()), pa.array(found["size"].to_numpy()), pa.array(found["sum"].to_numpy().astype(np.int64))], ["mark", "n", "t"])
 
     total = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
     if not 0 < total["t"] < total["n"]:
         return np.zeros(0, np.uint64)
     share = total["t"] / total["n"]
-    counts = sample.select("text", F.col("toxic").cast("long")).mapInArrow(run, "word long, n long, t long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    counts = sample.select("text", F.col("toxic").cast("long")).mapInArrow(run, "mark long, n long, t long").groupBy("mark").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
     z = F.abs(F.col("t") - share * F.col("n")) / F.sqrt(F.col("n") * share * (1 - share))
-    best = counts.where(F.col("n") >= 3).select("word", z.alias("z")).where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "word").limit(FEATURES)
-    return best.toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    best = counts.where(F.col("n") >= 3).select("mark", z.alias("z")).where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "mark").limit(FEATURES)
+    return best.toPandas()["mark"].to_numpy(np.int64).view(np.uint64)
 
 
 def fit(x: np.ndarray, swapped: np.ndarray, y: np.ndarray, weight: np.ndarray, fairness: float = 10.0, ridge: float = 1e-5, steps: int = 30) -> np.ndarray:
@@ -113,11 +147,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE) -> tupl
     """The features' hashes and their weights, the intercept last."""
     sample, path = store(labelled_sample(docs, labels, "toxic", sample_size), "toxicity_sample")
     named = np.concatenate([word_hashes(terms) for terms in IDENTITY_TERMS])
-    features = Features(np.union1d(telling_words(sample), named))
+    features = Features(np.union1d(telling_marks(sample), named))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in blocks(batches):
-            text, feature = features.find(words.pieces())
+            text, feature = features.find(words)
             held = np.split(feature, np.searchsorted(text, np.arange(1, len(rows))))
             yield pa.RecordBatch.from_arrays([rows.column("toxic"), rows.column("weight"), pa.array(held, pa.list_(pa.int64()))], ["toxic", "weight", "held"])
 
@@ -140,7 +174,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in blocks(batches):
-            text, feature = features.find(words.pieces())
+            text, feature = features.find(words)
             logit = theta[-1] + np.bincount(text, theta[feature], len(rows))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))], ["doc_id", "score"])
 
