@@ -5,6 +5,9 @@ length: of those inside each full window only the one with the lowest hash
 counts, which equal full windows share.  Full windows are formed only where
 that half is found in several documents.  Then the earliest document of each
 full window is found, and later ones lose the words that it covers.
+
+All windows of a text that an earlier document has whole are repeated, so such
+copies take no part in the search.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from .texts import Words, blocks, mix
 WINDOW = 13
 
 _PLACES = "places_to_cut"
+#: Stands for every window of a text in place of a first word.
+_WHOLE = 0xFFFFFFFF
 
 
 def lowest_halves(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,37 +49,52 @@ def lowest_halves(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, lowest[at]
 
 
+def whole_copies(known: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """A filter of the ``own`` hashes of each text's earliest rows, and ``doc_id`` and ``place`` of its later ones."""
+    rows = known.select("doc_id", F.xxhash64("text").alias("key"), F.shiftright(F.crc32("text"), 1).alias("sum"))
+    texts = rows.groupBy("key", "sum").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = rows.join(texts.where("first < last"), ["key", "sum"]).where("doc_id > first")
+    place = F.shiftleft("sum", 32).bitwiseOR(F.lit(_WHOLE))
+    return bit_filter(texts.select(F.xxhash64("key", "first"))), later.select("doc_id", place.alias("place"))
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id`` and ``places`` of windows that an earlier document has too.
 
     A place holds the first word in its low 32 bits, and above them 31 bits of
     the text's checksum, which tell rows with one ``doc_id`` apart.
     """
+    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    earliest_rows, copies = whole_copies(known)
+    known = known.withColumn("own", F.xxhash64(F.xxhash64("text"), "doc_id"))
+
+    def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # a copy that the filter lets pass is searched like other texts
+            yield batch.filter(pa.array(maybe_in(earliest_rows, batch.column("own").to_numpy().view(np.uint64))))
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in blocks(batches):
+        for _, words in blocks(originals(batches)):
             at, lowest = lowest_halves(words, length)
             once = ~pd.Series(mix(lowest + words.text_of[at].astype(np.uint64))).duplicated().to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(lowest[once].view(np.int64))], ["half"])
 
-    known = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    counts = known.select("text").mapInArrow(halves, "half long").groupBy("half").count()
+    counts = known.mapInArrow(halves, "half long").groupBy("half").count()
     candidates = bit_filter(counts.where("count > 1").select("half"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words in blocks(batches):
+        for rows, words in blocks(originals(batches)):
             at, lowest = lowest_halves(words, length)
             use = maybe_in(candidates, lowest)
             at = at[use]
             hashes = words.windows(length)[1][use]
             text = words.text_of[at]
             place = checksums(words)[text] << 32 | at - words.first[text]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), rows.column("doc_id").cast(pa.int64()).take(pa.array(text)), pa.array(place)], ["window", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), rows.column("doc_id").take(pa.array(text)), pa.array(place)], ["window", "doc_id", "place"])
 
     windows, path = store(known.mapInArrow(full, "window long, doc_id long, place long"), "windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
-    later = windows.join(earliest, "window").where("doc_id > earliest")
-    found, _ = store(later.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated_windows")
+    later = windows.join(earliest, "window").where("doc_id > earliest").select("doc_id", "place")
+    found, _ = store(later.union(copies).groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated_windows")
     discard(docs.sparkSession, path)
     return found
 
@@ -106,6 +126,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
             for i in np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 place = places[i].values.to_numpy()
                 starts = place[place >> 32 == sums[i]] & 0xFFFFFFFF
+                if (starts == _WHOLE).any():
+                    starts = np.arange(words.counts[i] - length + 1)
                 gone = covered_words(int(words.counts[i]), starts, length)
                 removed[i] = gone.sum()
                 if removed[i]:
