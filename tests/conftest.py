@@ -33,6 +33,7 @@ def spark():
     session = build_session(
         "local[4]", "tradelake-tests", shuffle_partitions=4,
         spark__sql__warehouse__dir=os.path.join(scratch, "warehouse"),
+        spark__sql__maxMetadataStringLength="1000",  # tests read whole paths in plans
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -22,6 +22,22 @@ def test_matrix_must_be_whole_and_hold_texts(spark, body):
     assert {r.request_id for r in census_json.decode_cells(df).collect()} == {1}
 
 
+def test_types_of_cells_count_in_bodies_of_any_size(spark):
+    rows = ",".join(['["%s","2"]' % ("x" * 1000)] * 20_000)  # 20 MB, more than one variant holds
+    bodies = [(1, f'[["A","B"],{rows}]'), (2, f'[["A","B"],{rows},[1,"2"]]'), (3, '[["A","B"],[],[null,null],["1"]]'), (4, '[["A","B"],"[]"]')]
+    df = spark.createDataFrame(bodies, "request_id long, body string")
+    found = df.select("request_id", F.size(census_json.parse_matrix("body")).alias("n")).collect()
+    assert {r.request_id: r.n for r in found if r.n is not None and r.n >= 0} == {1: 20_001, 3: 4}
+
+
+@pytest.mark.parametrize("around, good", [
+    ("<x/>{}", False), ("text {}", False), ("<!-- </Structure> -->{}<!-- </Structure> -->", True), ("<?a b?>{}<?sort <Structure>?>", True),
+    ("\ufeff{}", True), ("<!DOCTYPE Structure>{}", True), ("{}<![CDATA[x]]>", False)])
+def test_elements_around_the_root(spark, around, good):
+    df = spark.createDataFrame([(1, around.format(CODES))], "request_id long, body string")
+    assert sdmx.with_structure_state(df, ["request_id"]).first()._ok == good
+
+
 @pytest.mark.parametrize("after", ["junk", "<x/>", DATA[21:]])
 def test_message_has_one_root(spark, after):
     df = spark.createDataFrame([(1, DATA), (2, DATA + after), (3, DATA + " <!-- end -->\n")], "request_id long, body string")

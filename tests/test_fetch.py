@@ -5,7 +5,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tradelake.sources.fetch import HttpTransport, ReplayTransport, fetch_payloads, keep_successful, replay_key
+from tradelake.sources.fetch import (
+    HttpTransport,
+    RecordedTransport,
+    ReplayTransport,
+    fetch_in_rounds,
+    fetch_payloads,
+    keep_successful,
+    replay_key,
+)
 
 
 @pytest.fixture()
@@ -83,3 +91,38 @@ def test_plan_fetch_record_land(spark, sf, replay_dir):
     landing = ingest_jobs.land_wits(spark, recorded, tempfile.mkdtemp(prefix="wits-") + "/wits")
     assert [(r.REPORTER, r.OBS_VALUE) for r in landing.landed.collect()] == [("AAA", 2.5)]
     assert sorted(r.reason for r in landing.rejects.collect()) == ["http_status", "http_status"]
+
+
+# Made-up hosts and responses; each request row carries the answers to its attempts.
+ANSWER = "url string, recorded array<struct<status: int, body: string, error: string>>"
+OK, DOWN, BUSY, GONE = (200, "body", None), (503, None, "HTTP 503"), (429, None, "HTTP 429"), (404, None, "HTTP 404")
+
+
+def attempts(spark, path):
+    return sorted((r.url, r.attempt, r.status) for r in spark.read.parquet(path).collect())
+
+
+def test_rounds_ask_again_only_for_what_failed(spark):
+    path = tempfile.mkdtemp(prefix="attempts-") + "/log"
+    rows = [("https://a.invalid/1", [OK]), ("https://a.invalid/2", [DOWN, OK]), ("https://a.invalid/3", [BUSY, DOWN, DOWN, OK]),
+            ("https://b.invalid/4", [GONE, OK]), ("https://b.invalid/5", []), ("https://a.invalid/1", [OK])]
+    requests = spark.createDataFrame(rows, ANSWER)
+    first = fetch_in_rounds(requests, RecordedTransport(), path, rounds=3)
+    done = {("https://a.invalid/1", 1, 200), ("https://a.invalid/2", 2, 200), ("https://b.invalid/4", 1, 404), ("https://b.invalid/5", 1, 404)}
+    assert {(r.url, r.attempt, r.status) for r in first.collect()} == done | {("https://a.invalid/3", 3, 503)}
+    before = attempts(spark, path)
+    assert len(before) == 1 + 2 + 3 + 1 + 1
+    second = fetch_in_rounds(requests, RecordedTransport(), path, rounds=3)
+    assert {(r.url, r.attempt, r.status) for r in second.collect()} == done | {("https://a.invalid/3", 4, 200)}
+    assert attempts(spark, path) == sorted([*before, ("https://a.invalid/3", 4, 200)])
+
+
+def test_a_host_gets_no_more_requests_than_its_budget(spark):
+    path = tempfile.mkdtemp(prefix="attempts-") + "/log"
+    rows = [(f"https://{host}.invalid/{i}?key=SECRET", [OK]) for host, n in (("a", 25), ("b", 3)) for i in range(n)]
+    requests = spark.createDataFrame(rows, ANSWER)
+    for run, of_a in enumerate((20, 25, 25)):
+        fetch_in_rounds(requests, RecordedTransport(), path, rounds=2, budget=10)
+        urls = [url for url, *_ in attempts(spark, path)]
+        assert sum("//a." in url for url in urls) == of_a and sum("//b." in url for url in urls) == 3, run
+    assert not any("SECRET" in url for url in urls)

@@ -184,7 +184,7 @@ def test_census_request_plan_covers_the_log(spark, fetch_dir):
     assert logged <= urls
     assert {r.url for r in rows if r.fetched} == logged
     years = {ref.census_parts(u)[2] for u in logged}
-    assert len(rows) == len(urls) == len(years) * 2 * 2 * 12 * 10
+    assert len(rows) == len(urls) == len(years) * 2 * 3 * 12 * 10
     assert all("key=" not in u for u in urls)
 
 

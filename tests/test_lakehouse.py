@@ -1,7 +1,16 @@
+import os
+import tempfile
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
-from tradelake.plans import lakehouse
+from tests import replay_python as ref
 from tests.support import assert_same, oracle
+from tradelake.operators.ingest import CENSUS_LANDED_FIELDS
+from tradelake.plans import lakehouse, timeline
+from tradelake.session import unique_name
+from tradelake.sources import lake
 
 
 def test_raw_table_round_trip(spark, sf):
@@ -43,3 +52,52 @@ def test_raw_table_rebuild_replaces(spark, small):
     for _ in range(2):
         lake.save_raw_table(hs, "raw_import_hs", db, root + "/raw_import_hs")
     assert spark.table(f"{db}.raw_import_hs").count() == hs.count()
+
+
+def test_published_rows_replace_the_old_ones_as_a_whole(spark):
+    root, db = tempfile.mkdtemp(prefix="published-"), unique_name("lake")
+    lake.create_database(spark, db, root)
+    rows = lambda n: spark.range(n).select(F.col("id").alias("value"), (F.col("id") % 3).cast("string").alias("YEAR"), F.lit("x").alias("name"))
+    assert lake.publish(rows(10), db, "t", ["YEAR"], "name", "value").columns == ["value", "YEAR", "name"]
+    grown = spark.table(f"{db}.t").union(rows(5))  # reads what it replaces
+    assert lake.publish(grown, db, "t", ["YEAR"]).count() == 15
+    failing = rows(3).withColumn("value", F.raise_error(F.lit("made-up failure")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        lake.publish(failing, db, "t")
+    assert spark.table(f"{db}.t").count() == 15
+    assert len([name for name in os.listdir(root) if name.endswith("_t")]) == 1
+
+
+def expected_years(data_dir):
+    """Rows and control totals per view and year, from plain Python and SQL versions of each landing."""
+    out = defaultdict(list)
+    for row in ref.census_landed(ref.load(data_dir), CENSUS_LANDED_FIELDS):
+        value = row["GEN_VAL_MO" if row["flow"] == "import" else "ALL_VAL_MO"]
+        out[f"staged_{row['flow']}_{row['level'].removesuffix('hs')}", int(row["YEAR"])].append(value and float(value))
+    for flow, value in (("import", "GEN_VAL_MO"), ("export", "ALL_VAL_MO")):
+        for r in oracle(data_dir, f"SELECT CAST(YEAR AS INT) AS y, CAST({value} AS DOUBLE) AS v FROM {flow}_hs").itertuples():
+            out[f"staged_{flow}_hs", r.y].append(None if r.v != r.v else r.v)
+    for r in oracle(data_dir, timeline.TARIFF_TIMELINE_SQL).itertuples():
+        rate = r.effective_ad_val_rate
+        out["staged_tariff_timeline", r.month.year].append(None if rate != rate else rate)
+    total = lambda values: sum(v for v in values if v is not None) if any(v is not None for v in values) else None
+    return {key: (len(values), total(values)) for key, values in out.items()}
+
+
+def test_from_responses_to_a_lake(spark, sf):
+    for _ in range(2):
+        found = {(r.view, r.year): (r.row_count, r.value_total) for r in lakehouse.land_and_refresh(spark, sf).collect()}
+    wits = {key: found.pop(key) for key in list(found) if "wits" in key[0]}
+    assert found.keys() == expected_years(sf).keys()
+    for key, (n, total) in expected_years(sf).items():
+        assert found[key] == (n, pytest.approx(total)), key
+    landed = spark.table(f"{lakehouse.home(spark, sf)[0]}.landed_wits")
+    assert sum(n for n, _ in wits.values()) == landed.count() > 0
+    assert spark.sql("SELECT count(*) AS n FROM staged_tariff_timeline").first().n == sum(n for (v, _), (n, _) in found.items() if "timeline" in v)
+
+
+def test_the_flow_returns_refused_responses(spark, odd):
+    flow = lakehouse.land_and_rebuild(spark, odd, *lakehouse.home(spark, odd))
+    refused = {(r.request_id, r.reason) for r in flow.rejects.collect()}
+    expected = {(request_id, reason) for source, request_id, _, reason in ref.rejects(ref.load(odd)).values() if source != "trains"}
+    assert refused == expected and refused

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.columns import month_start
 from tradelake.operators.census import DISTRICT_TOTAL
 from tradelake.schemas import flow as flow_named
-from tradelake.session import fresh_dir, unique_name
+from tradelake.session import home
 
 
 @dataclass
@@ -112,5 +112,5 @@ def dashboard_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     from tradelake.plans import lakehouse
     inputs = {name: table for name, table in lakehouse.landing_inputs(spark, data_dir).items()
               if name in ("import_hs", "export_hs", "tariff_timeline")}
-    raw = lakehouse.rebuild_raw_tables(spark, inputs, unique_name("lake"), fresh_dir(spark, "dashboard"))
+    raw = lakehouse.rebuild_raw_tables(spark, inputs, *home(spark, data_dir))
     return selection(Lake(lakehouse.register_staged(raw), raw))

@@ -1,20 +1,24 @@
 """Rebuilding the lake: raw tables from landing data, then the staged views.
 
 Every run rebuilds every raw table in full and re-registers the staged views
-over the rebuilt tables, so reruns give the same tables.
+over the rebuilt tables, so reruns give the same tables.  A table is replaced as
+a whole once its new rows are written, and one copy of it is left.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import staging
+from tradelake.plans import ingest_jobs
 from tradelake.plans.timeline import TARIFF_TIMELINE_SQL, build_timeline
-from tradelake.schemas import SCHEMAS, TIMELINE_SCHEMA
-from tradelake.session import fresh_dir, unique_name
+from tradelake.schemas import SCHEMAS
+from tradelake.session import home
 from tradelake.sources import lake
 from tradelake.sources.tables import read_table
 
@@ -32,11 +36,6 @@ STAGED_OVER_RAW = {
 }
 
 
-def _columns(landing: str) -> list[str]:
-    schema = TIMELINE_SCHEMA if landing == "tariff_timeline" else SCHEMAS[landing]
-    return [f.name for f in schema.fields]
-
-
 def landing_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Landing tables by name, the timeline built from the tariff tables included."""
     inputs = {layout.landing: read_table(spark, data_dir, layout.landing)
@@ -47,19 +46,17 @@ def landing_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def rebuild_raw_tables(spark: SparkSession, inputs: dict[str, DataFrame], database: str, root: str,
                        parallelism: int = 4) -> dict[str, DataFrame]:
-    """Rebuild the raw tables of ``inputs`` below ``root`` in ``database``; the tables read back."""
-    lake.create_database(spark, database, f"{root}/_catalog")
-    layouts = {name: layout for name, layout in lake.RAW_LAYOUTS.items() if layout.landing in inputs}
+    """Replace the raw tables of ``inputs`` in ``database``, whose files lie below ``root``; the tables read back."""
+    lake.create_database(spark, database, root)
+    names = [name for name, layout in lake.RAW_LAYOUTS.items() if layout.landing in inputs]
 
-    def build(name: str) -> None:
-        lake.save_raw_table(inputs[lake.RAW_LAYOUTS[name].landing], name, database, f"{root}/{name}")
+    def build(name: str) -> DataFrame:
+        return lake.publish_raw_table(inputs[lake.RAW_LAYOUTS[name].landing], name, database)
 
     # The tables are independent, so their write jobs run concurrently
     # and share the cluster instead of queueing one after another.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(build, layouts))
-    return {name: lake.read_raw_table(spark, name, database, _columns(layout.landing))
-            for name, layout in layouts.items()}
+        return dict(zip(names, pool.map(build, names), strict=True))
 
 
 def register_staged(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -96,17 +93,76 @@ def refresh_tables(spark: SparkSession, data_dir: str, root: str,
     return raw, register_staged(raw)
 
 
+def as_computed(report: DataFrame) -> DataFrame:
+    """A small report with its rows computed now, so that it stays readable when the lake is rebuilt."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole lake from the landing tables; row count per staged view."""
-    return view_counts(refresh(spark, data_dir, fresh_dir(spark, "lake"), unique_name("lake")))
+    database, root = home(spark, data_dir)
+    return as_computed(view_counts(refresh(spark, data_dir, root, database)))  # nine rows
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild raw_import_hs (by year, 32 country buckets, commodity-sorted); read back."""
-    root, database = fresh_dir(spark, "raw"), unique_name("lake")
-    lake.create_database(spark, database, f"{root}/_catalog")
-    lake.save_raw_table(read_table(spark, data_dir, "import_hs"), "raw_import_hs", database, f"{root}/raw_import_hs")
-    return lake.read_raw_table(spark, "raw_import_hs", database, _columns("import_hs"))
+    database, root = home(spark, data_dir)
+    return rebuild_raw_tables(spark, {"import_hs": read_table(spark, data_dir, "import_hs")}, database, root)["raw_import_hs"]
+
+
+@dataclass
+class Flow:
+    """What one run from responses to a lake gave: the staged views, and the refused requests with reasons."""
+
+    views: dict[str, DataFrame]
+    rejects: DataFrame
+
+
+def land_and_rebuild(spark: SparkSession, data_dir: str, database: str, root: str) -> Flow:
+    """Land the fetch log's responses, build the tariff timeline, and rebuild raw tables and staged views over them.
+
+    District trade comes from the tables ``import_hs`` and ``export_hs``; port,
+    state and WITS data from the responses.  Landed data lie below ``root`` too,
+    and a rerun replaces them.
+    """
+    lake.create_database(spark, database, root)
+    log = read_table(spark, data_dir, "fetch_log")
+    census = ingest_jobs.land_census(spark, log, f"{root}/landed_census", f"{root}/census_outcomes")
+    wits = ingest_jobs.publish_wits(log, database)
+    inputs = {name: read_table(spark, data_dir, name) for name in ("import_hs", "export_hs")}
+    for flow in ("import", "export"):
+        for level in ("port", "state"):
+            rows = census.landed.where((F.col("flow") == flow) & (F.col("level") == f"{level}hs"))
+            inputs[f"{flow}_{level}"] = rows.select(SCHEMAS[f"{flow}_{level}"].names)
+    for dataset in ("trade", "tariff"):
+        inputs[f"wits_{dataset}"] = wits.landed.where(F.col("dataset") == dataset).select(SCHEMAS[f"wits_{dataset}"].names)
+    inputs["tariff_timeline"] = lake.publish(build_timeline(spark, data_dir), database, "tariff_timeline")
+    views = register_staged(rebuild_raw_tables(spark, inputs, database, root))
+    return Flow(views, census.rejects.unionByName(wits.rejects))
+
+
+# Year and control total of each staged view.
+YEAR_AND_VALUE = {
+    "staged_import_hs": ("IMPORT_YEAR", "GEN_VAL_MO"), "staged_export_hs": ("EXPORT_YEAR", "ALL_VAL_MO"),
+    "staged_import_port": ("IMPORT_YEAR", "GEN_VAL_MO"), "staged_export_port": ("EXPORT_YEAR", "ALL_VAL_MO"),
+    "staged_import_state": ("IMPORT_YEAR", "GEN_VAL_MO"), "staged_export_state": ("EXPORT_YEAR", "ALL_VAL_MO"),
+    "staged_wits_trade": ("TIME_PERIOD", "OBS_VALUE"), "staged_wits_tariff": ("TIME_PERIOD", "OBS_VALUE"),
+    "staged_tariff_timeline": ("year(date_tariff)", "effective_ad_val_rate"),
+}
+
+
+def view_years(views: dict[str, DataFrame]) -> DataFrame:
+    """(view, year, row_count, value_total) for every staged view and year with rows."""
+    parts = [df.groupBy(F.expr(YEAR_AND_VALUE[name][0]).alias("year")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(YEAR_AND_VALUE[name][1]).alias("value_total"))
+        .select(F.lit(name).alias("view"), "year", "row_count", "value_total") for name, df in views.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def land_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From recorded responses to a queryable lake in one run; what each staged view then holds per year."""
+    flow = land_and_rebuild(spark, data_dir, *home(spark, data_dir))
+    return as_computed(view_years(flow.views))  # a row a view and year
 
 
 # The rebuilt raw table equals its landing table row for row.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tradelake.functions import columns as fn
 from tradelake.functions.columns import strict_int
 from tradelake.operators import census, staging, tariffs
-from tradelake.schemas import IMPORT, TIMELINE_SCHEMA
-from tradelake.session import fresh_dir
-from tradelake.sources import files
+from tradelake.schemas import IMPORT
+from tradelake.session import home
+from tradelake.sources import lake
 from tradelake.sources.tables import read_table
 
 
@@ -99,15 +99,11 @@ def build_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "blanket_events"))
 
 
-def store_timeline(spark: SparkSession, timeline: DataFrame, path: str) -> DataFrame:
-    """Write the timeline to ``path`` (replacing a previous one) and read it back."""
-    files.write_parquet(timeline, path)
-    return files.read_parquet(spark, path, TIMELINE_SCHEMA)
-
-
 def tariff_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly effective tariff per HS6 code and store it as a table."""
-    return store_timeline(spark, build_timeline(spark, data_dir), fresh_dir(spark, "tariff_timeline"))
+    database, root = home(spark, data_dir)
+    lake.create_database(spark, database, root)
+    return lake.publish(build_timeline(spark, data_dir), database, "tariff_timeline")
 
 
 def staged_tariff_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Jobs that land or rebuild tables write below a *work root* shared by the whole
 cluster.  The root is the session's ``spark.checkpoint.dir`` when the cluster
-names one, otherwise the SQL warehouse directory.  Each run takes a fresh,
-uniquely named folder below it, so concurrent or repeated runs never collide
-and nothing outside that folder is touched.
+names one; a local session may fall back to the SQL warehouse directory.
+Intermediate tables get a fresh, uniquely named folder below it.  Lake tables
+live in a database of their own for each landing folder (see :func:`home`), so
+a rerun replaces what the last one built.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +40,19 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def home(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Database and folder of the lake that is built from the landing tables in ``data_dir``."""
+    name = "lake_" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return name, f"{work_root(spark)}/tradelake/{name}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the work root for one run of a job."""
     return f"{work_root(spark)}/tradelake/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,14 +4,15 @@ A request table (one url per row) is spread over ``partitions`` tasks and each
 task fetches its urls one after another with a per-request timeout, so the
 number of partitions bounds how many requests hit a service at once.  The
 transport is a small picklable callable ``url -> (status, body, error)``:
-:class:`HttpTransport` talks to the live service, :class:`ReplayTransport`
-serves responses saved earlier.  Credentials (such as a Census API key) are
+:class:`HttpTransport` talks to the live service, :class:`RecordedTransport`
+and :class:`ReplayTransport` serve responses saved earlier.  Credentials (such as a Census API key) are
 added by the transport at request time and never stored in the request or
 result tables.
 
-Save the fetched payloads (``write_parquet``) before decoding them: Spark
-plans are lazy, and decoding straight from this DataFrame would fetch again
-for every action.
+Save the payloads of :func:`fetch_payloads` before decoding them: Spark plans
+are lazy, and decoding straight from its result would fetch again for every
+action.  :func:`fetch_in_rounds` does that, asks again for what failed, and
+spares hosts that serve only so many requests.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.sources.fetchlog import redact
+
 RESULT_FIELDS = [
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
@@ -85,14 +88,40 @@ class ReplayTransport:
         return saved.get("status"), saved.get("body"), saved.get("error")
 
 
+class RecordedTransport:
+    """Answer with responses that the request rows carry themselves.
+
+    ``recorded`` holds a url's responses (``status``, ``body``, ``error``) in
+    the order in which they were given, ``attempt`` counts from 1; after the
+    last response it is repeated, and a url without any is a 404.
+    """
+
+    columns = ("recorded", "attempt")
+
+    def __call__(self, url: str, recorded, attempt: int) -> tuple[int | None, str | None, str | None]:
+        if recorded is None or not len(recorded):
+            return 404, None, "not recorded"
+        answer = recorded[min(attempt, len(recorded)) - 1]
+        return answer["status"], answer["body"], answer["error"]
+
+
 def fetch_payloads(requests: DataFrame, transport, partitions: int = 8, url_col: str = "url") -> DataFrame:
     """Fetch every request's url on the executors: the request columns plus
     ``status``, ``body``, ``error`` and ``fetched_at``."""
+    return fetch_where_they_are(requests.repartition(partitions), transport, url_col)
+
+
+def fetch_where_they_are(requests: DataFrame, transport, url_col: str = "url") -> DataFrame:
+    """:func:`fetch_payloads` with one task for each of the requests' present partitions.
+
+    A transport that names further ``columns`` gets their values after the url.
+    """
     schema = T.StructType(requests.schema.fields + RESULT_FIELDS)
+    wanted = [url_col, *getattr(transport, "columns", ())]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole.iloc[i : i + GROUP] for whole in batches for i in range(0, len(whole), GROUP)):
-            results = [transport(u) for u in batch[url_col]]
+            results = [transport(*values) for values in zip(*(batch[c] for c in wanted), strict=True)]
             out = batch.copy()
             out["status"] = pd.array([r[0] for r in results], dtype="Int32")
             out["body"] = [r[1] for r in results]
@@ -100,7 +129,49 @@ def fetch_payloads(requests: DataFrame, transport, partitions: int = 8, url_col:
             out["fetched_at"] = pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
             yield out
 
-    return requests.repartition(partitions).mapInPandas(fetch, schema)
+    return requests.mapInPandas(fetch, schema)
+
+
+def worth_a_retry(status: Column) -> Column:
+    """True for outcomes that another attempt may change: no answer, a timeout, too many requests, a server error."""
+    return status.isNull() | status.isin(408, 429) | (status >= 500)
+
+
+def fetch_in_rounds(requests: DataFrame, transport, log_path: str, rounds: int = 3, per_host: int = 4,
+                    budget: int | None = None) -> DataFrame:
+    """Fetch every ``url`` of ``requests`` and ask again for those that failed; the last outcome of each url asked for.
+
+    Every attempt is appended to the attempts log at ``log_path``, a round at a
+    time: ``url`` (without credentials), ``attempt``, ``status``, ``body``,
+    ``error`` and ``fetched_at``.  A round asks only for urls that the log has
+    no lasting outcome of, so a run after a stop, or on another day, goes on
+    where the last one ended.  ``per_host`` is how many tasks ask one host at a
+    time, ``budget`` how many requests one host gets in a round at most; those
+    beyond it wait for the next round or run, the least tried ones going first.
+    Repeated urls are fetched once.
+    """
+    spark = requests.sparkSession
+    schema = T.StructType([T.StructField("url", T.StringType()), T.StructField("attempt", T.IntegerType()), *RESULT_FIELDS])
+    spark.createDataFrame([], schema).write.mode("append").parquet(log_path)  # the first round reads it as well
+    wanted = requests.dropDuplicates(["url"]).withColumn("_key", redact("url"))
+    host = F.regexp_extract("url", r"^[a-z]+://([^/?#]+)", 1)
+    for _ in range(rounds):
+        tried = spark.read.schema(schema).parquet(log_path).groupBy(F.col("url").alias("_key")).agg(
+            F.max("attempt").alias("_tried"), F.max_by("status", "attempt").alias("_status"))
+        left = wanted.join(tried, "_key", "left").where(F.col("_tried").isNull() | worth_a_retry(F.col("_status")))
+        left = left.withColumns({"attempt": F.coalesce("_tried", F.lit(0)) + 1, "_host": host})
+        if budget is not None:
+            turn = F.row_number().over(Window.partitionBy("_host").orderBy("attempt", "url"))
+            left = left.withColumn("_turn", turn).where(F.col("_turn") <= budget).drop("_turn")
+        if left.isEmpty():
+            break
+        # A host's requests go to per_host tasks at most.
+        lanes = left.repartition("_host", F.pmod(F.xxhash64("url"), F.lit(per_host))).drop("_host", "_tried", "_status")
+        fetched = fetch_where_they_are(lanes, transport)
+        fetched.select(F.col("_key").alias("url"), *schema.names[1:]).write.mode("append").parquet(log_path)
+    log = spark.read.schema(schema).parquet(log_path)
+    last = log.join(wanted.select(F.col("_key").alias("url")), "url", "left_semi").groupBy("url").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["url", "attempt"], "left_semi")
 
 
 def replay_payloads(requests: DataFrame, recorded: DataFrame) -> DataFrame:

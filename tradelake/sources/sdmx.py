@@ -46,8 +46,9 @@ STRUCTURE = T.StructType([
     T.StructField("_corrupt_record", _S),
 ])
 
-# Root element of a generic data message, with an optional prolog and prefix.
-GENERIC_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<([A-Za-z_][\w.\-]*:)?GenericData[\s>/]"
+# What may stand around a message's elements: comments and processing
+# instructions, the XML declaration too.  Literal text is kept as an "x".
+NO_ELEMENT, LITERAL = r"(?s)<!--.*?-->|<\?.*?\?>", r"(?s)<!\[CDATA\[.*?\]\]>"
 # A plain decimal number, optionally signed, with an optional exponent.
 DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -56,12 +57,13 @@ OBSERVATION_FIELDS = ("FREQ", "REPORTER", "PARTNER", "PRODUCTCODE", "INDICATOR",
                       "TIME_PERIOD", "DATASOURCE", "NOMENCODE")
 
 
-def ends_with_root(body: Column, root: str) -> Column:
-    """True when the message's root element closes once, with nothing but comments after it."""
-    close, rest = rf"</([\w.\-]+:)?{root}\s*>", r"\s*(<!--.*?-->\s*)*$"
-    empty = rf"<([\w.\-]+:)?{root}(\s[^<>]*)?/>"
-    once = F.regexp_count(body, F.lit(close)) + F.regexp_count(body, F.lit(empty)) == 1
-    return once & (body.rlike("(?s)" + close + rest) | body.rlike("(?s)" + empty + rest))
+def has_root(body: Column, root: str) -> Column:
+    """True when element ``root``, with any prefix, is the message's first element, closes once and ends the message."""
+    elements = F.regexp_replace(F.regexp_replace(body, LITERAL, "x"), NO_ELEMENT, "")
+    close, empty = rf"</([\w.\-]+:)?{root}\s*>", rf"<([\w.\-]+:)?{root}(\s[^<>]*)?/>"
+    once = F.regexp_count(elements, F.lit(close)) + F.regexp_count(elements, F.lit(empty)) == 1
+    first = elements.rlike(rf"^\ufeff?\s*(<!DOCTYPE[^>]*>\s*)?<([\w.\-]+:)?{root}[\s>/]")
+    return first & once & (elements.rlike(close + r"\s*$") | elements.rlike(empty + r"\s*$"))
 
 
 def _nonnull(arr: Column) -> Column:
@@ -99,7 +101,7 @@ def state_of(body: Column, msg: Column, obs: Column) -> Column:
     empty_body, malformed, missing_attributes and non_numeric_value."""
     return (
         F.when(is_empty(body), F.lit("empty_body"))
-        .when(msg["_corrupt_record"].isNotNull() | ~body.rlike(GENERIC_ROOT) | ~ends_with_root(body, "GenericData"), F.lit("malformed"))
+        .when(msg["_corrupt_record"].isNotNull() | ~has_root(body, "GenericData"), F.lit("malformed"))
         .when(~F.forall(obs, lambda o: o["has_attributes"]), F.lit("missing_attributes"))
         .when(~F.forall(obs, lambda o: F.coalesce(o["value"].rlike(DECIMAL), F.lit(False))),
               F.lit("non_numeric_value"))
@@ -153,7 +155,7 @@ def with_structure_state(fetches: DataFrame, keep: Sequence[str]) -> DataFrame:
     parsed = fetches.select(*keep, "body", parse_structure(F.col("body")).alias("_msg"))
     return parsed.select(
         *keep,
-        (~is_empty(F.col("body")) & F.col("_msg")["_corrupt_record"].isNull() & ends_with_root(F.col("body"), "Structure")).alias("_ok"),
+        (~is_empty(F.col("body")) & F.col("_msg")["_corrupt_record"].isNull() & has_root(F.col("body"), "Structure")).alias("_ok"),
         codes_of(F.col("_msg")).alias("_codes"),
     )
 
