@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tradelake.llm import language, language_model, quality, repetition, toxicity
+from tradelake.llm.sampling import labelled_sample
 from tradelake.llm.texts import words_of
 
 from .test_copies import split
@@ -126,3 +128,14 @@ def test_text_probabilities(rows, docs, none):
         assert have == pytest.approx(want, abs=2e-3)
     empty = language_model.read_vocabulary(language_model.count_words(none), 0)
     assert language_model.score_texts(none, language_model.count_words(none), empty, language_model.train(none, empty)).count() == 0
+
+
+def test_samples_are_the_lowest_ids_by_hash(spark):
+    labels = spark.range(9000).selectExpr("id AS doc_id", "CASE WHEN id % 9 = 0 THEN 1 ELSE 0 END AS toxic")
+    docs = labels.selectExpr("doc_id", "'text' AS text")
+    found = labelled_sample(docs, labels, "toxic", 300).collect()
+    order = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
+    for label, n in ((0, 8000), (1, 1000)):
+        assert {r.doc_id for r in found if r.toxic == label} == set([i for i in order if (i % 9 == 0) == label][:300])
+        assert {r.weight for r in found if r.toxic == label} == {n / 300}
+    assert labelled_sample(docs, labels, "toxic", 5000).where("toxic = 1 AND weight = 1").count() == 1000

@@ -28,6 +28,12 @@ def store(df: DataFrame, name: str, batch_bytes: int = 8 << 20) -> tuple[DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+def limit_batches(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
+    """From now on, unless the session has a limit of its own, Python gets rows in batches of about ``batch_bytes``."""
+    if int(spark.conf.get(_BATCH, "-1")) in (-1, (1 << 31) - 1):
+        spark.conf.set(_BATCH, batch_bytes)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``store`` or ``fresh_dir`` made in this run and that nothing reads any more."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
