@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences, stage by stage.
+
+Documents go to Python in batches of a few MB, for the whole session, as a batch
+of very long texts would otherwise take much of an executor's memory.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from tradelake.llm.decontamination import remove_contaminated
 from tradelake.llm.language import identify_language, train
 from tradelake.llm.near_duplicates import one_of_each
 from tradelake.llm.packing import pack_documents
+from tradelake.llm.storage import limit_batches
 from tradelake.llm.substrings import remove_repeated_passages
 from tradelake.llm.tokens import read_vocabulary
 from tradelake.session import fresh_dir
@@ -16,16 +21,19 @@ from tradelake.session import fresh_dir
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages that ``lang`` names."""
+    limit_batches(spark)
     return identify_language(docs, train(docs)).where(~F.col("rejected")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
+    limit_batches(spark)
     return one_of_each(docs)
 
 
 def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document has; documents stay, if need be empty."""
+    limit_batches(spark)
     left = remove_repeated_passages(docs)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -33,11 +41,13 @@ def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    limit_batches(spark)
     return remove_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all that is left, in sequences of 4096."""
+    limit_batches(spark)
     return pack_documents(docs, read_vocabulary())
 
 
