@@ -17,9 +17,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tradelake.plans import api, census_reports, ingest_jobs, lakehouse, timeline, wits_reports
+from tradelake.plans import (
+    analysis,
+    api,
+    census_reports,
+    current_reports,
+    dashboard,
+    ingest_jobs,
+    lakehouse,
+    timeline,
+    wits_reports,
+)
 
-MODULES = (census_reports, wits_reports, timeline, api, ingest_jobs, lakehouse)
+MODULES = (census_reports, current_reports, wits_reports, timeline, analysis, api, dashboard, ingest_jobs, lakehouse)
 
 
 def jobs() -> dict[str, Callable]:

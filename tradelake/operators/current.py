@@ -17,6 +17,7 @@ from tradelake.schemas import Flow
 #: Column that names the US location, by level of the trade tables.
 LOCATIONS = {"hs": "DISTRICT", "port": "PORT", "state": "STATE"}
 ALL = "-"  # location or country code of a subtotal
+ALL_LEVELS = "ALL"  # code of a total over all commodities or partners
 KEYS = ["level", "flow", "location", "CTY_CODE", "commodity", "year", "month"]
 
 
@@ -108,3 +109,43 @@ def source_shift(current: DataFrame, timeline: DataFrame) -> DataFrame:
         F.avg(_of(0, "effective_ad_val_rate")).alias("tariff"), F.avg(_of(1, "effective_ad_val_rate")).alias("previous_tariff"))
     return shares.join(rates, ["commodity", "year"], "left").select(
         "commodity", "year", "CTY_CODE", "CTY_NAME", "total_value", "share", "share_change", "tariff", "previous_tariff")
+
+
+def rollup(current: DataFrame) -> DataFrame:
+    """Yearly totals of current district figures at every level of the commodity classification, per partner and over all.
+
+    Figures are summed per commodity and partner first, so all levels come from
+    one small table in one pass.
+    """
+    sums = current.groupBy("flow", "year", "commodity", "CTY_CODE").agg(F.sum("total_value").alias("total_value"))
+    levels = {f"HS{n}": F.substring("commodity", 1, n) for n in (2, 4, 6)}
+    keyed = sums.select("*", *[code.alias(name) for name, code in levels.items()])
+    sets = [["flow", "year", *level, *partner] for level in ([], *([name] for name in levels)) for partner in ([], ["CTY_CODE"])]
+    columns = [F.col(c) for c in ("flow", "year", *levels, "CTY_CODE")]
+    totals = keyed.withColumn("partner", F.col("CTY_CODE")).groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
+        F.sum("total_value").alias("total_value"), F.count_distinct("commodity").alias("commodities"), F.count_distinct("partner").alias("partners"),
+        *[F.grouping(c).alias(f"no_{c}") for c in (*levels, "CTY_CODE")])
+    level, code = F.lit(ALL_LEVELS), F.lit(ALL_LEVELS)
+    for name in levels:
+        level, code = F.when(F.col(f"no_{name}") == 0, F.lit(name)).otherwise(level), F.when(F.col(f"no_{name}") == 0, F.col(name)).otherwise(code)
+    partner = F.when(F.col("no_CTY_CODE") == 0, F.col("CTY_CODE")).otherwise(ALL_LEVELS)
+    return totals.select("flow", "year", level.alias("commodity_level"), code.alias("code"), partner.alias("CTY_CODE"), "total_value", "commodities", "partners")
+
+
+def gold_trade(current: DataFrame, names: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Imports, exports, their balance and the tariff on China per partner, commodity and month.
+
+    ``current`` holds current district figures, ``names`` rows with ``CTY_CODE``,
+    ``CTY_NAME``, ``commodity`` and ``description``, of which the smallest texts
+    are taken, and ``timeline`` is the staged tariff timeline.
+    """
+    flow = lambda name: F.sum(F.when(F.col("flow") == name, F.col("total_value"))).alias(f"{name}_value")
+    values = current.groupBy("CTY_CODE", strict_int("commodity", "commodity").alias("commodity"), F.make_date("year", "month", F.lit(1)).alias("month")).agg(
+        flow("import"), flow("export"))
+    zero = F.lit(0.0)
+    balance = F.when(F.coalesce("import_value", "export_value").isNotNull(), F.coalesce("export_value", zero) - F.coalesce("import_value", zero))
+    partners = names.groupBy("CTY_CODE").agg(F.min("CTY_NAME").alias("CTY_NAME"))
+    commodities = names.groupBy(strict_int("commodity", "commodity").alias("commodity")).agg(F.min("description").alias("description"))
+    rates = timeline.select(F.col("hts6").alias("commodity"), F.col("date_tariff").alias("month"), F.col("effective_ad_val_rate").alias("china_tariff"))
+    joined = values.join(partners, "CTY_CODE", "left").join(commodities, "commodity", "left").join(rates, ["commodity", "month"], "left")
+    return joined.select("CTY_CODE", "CTY_NAME", "commodity", "description", "month", "import_value", "export_value", balance.alias("balance"), "china_tariff")
