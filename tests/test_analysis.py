@@ -186,3 +186,27 @@ def test_words_know_no_case_and_no_accents(spark):
     assert {(r.word, r.commodity, r.description) for r in index.collect()} == {
         ("cafe", 1, "CAFÉ, gemahlen"), ("gemahlen", 1, "CAFÉ, gemahlen"), ("tea", 2, "Tea"), ("bags", 2, "Tea"), ("100g", 2, "Tea")}
     assert [r.commodity for r in search.search(index, ["cafe"]).collect()] == [1]
+
+
+def test_medians_of_large_and_small_groups(spark):
+    from tradelake.operators.outliers import medians
+    random = np.random.default_rng(2)
+    groups = {"a": random.normal(size=501), "b": random.normal(size=40), "c": np.array([7.25]), "d": np.repeat([1.0, 2.0], 50), "e": np.array([-3.0, 900.0])}
+    df = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values], "k string, v double")
+    assert {r.k: (r.median, r.total) for r in medians(df, ["k"], "v").collect()} == {k: (pytest.approx(np.median(v)), len(v)) for k, v in groups.items()}
+
+
+def test_unusual_unit_values_equal_plain_medians(spark, sf):
+    rows = oracle(sf, "SELECT DISTINCT DISTRICT, CTY_CODE, I_COMMODITY, YEAR, MONTH, UNIT_QY1, CAST(GEN_VAL_MO AS DOUBLE) AS v, CAST(GEN_QY1_MO AS DOUBLE) AS q FROM import_hs "
+                      "WHERE DISTRICT <> '-' AND CTY_CODE <> '-' AND SUMMARY_LVL = 'DET' AND CAST(GEN_VAL_MO AS DOUBLE) > 0 AND CAST(GEN_QY1_MO AS DOUBLE) > 0")
+    groups = defaultdict(list)
+    for r in rows.itertuples():
+        groups[r.I_COMMODITY, r.UNIT_QY1 if isinstance(r.UNIT_QY1, str) else None].append((r.DISTRICT, r.CTY_CODE, int(r.YEAR), int(r.MONTH), r.v, r.q))
+    expected = []
+    for (commodity, unit), own in groups.items():
+        u = np.log([v / q for *_, v, q in own])
+        spread = np.median(abs(u - np.median(u)))
+        if len(own) >= 10 and spread >= 1e-9:
+            expected += [(*r[:2], commodity, *r[2:4], unit, *r[4:]) for r, x in zip(own, 0.6745 * (u - np.median(u)) / spread, strict=True) if abs(x) > 3.5]
+    found = [tuple(r)[:8] for r in analysis.unusual_unit_values(spark, sf).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)

@@ -197,3 +197,27 @@ def test_commodity_rows_api_matches_sql(spark, sf):
     """
     got = api.read_commodity_rows(spark, sf, "import", country_name="CHINA", year=2024, month=6, limit=10, offset=5)
     assert_same(got, oracle(sf, sql))
+
+
+def test_pages_by_bookmark_equal_pages_by_offset(spark):
+    from tradelake.operators import paging
+    values = [(None, 1.0), (None, None), (1, None), (1, 2.0)] + [(2, 0.5)] * 7 + [(3, 1.5), (3, 1.5), (9, None)]
+    df = spark.createDataFrame(values, "a int, b double").repartition(3)
+    for limit in (1, 3, 4):
+        mark, pages = None, []
+        while rows := paging.next_page(df, mark, limit).collect():
+            pages.append(rows)
+            mark = paging.bookmark(rows, mark)
+        assert pages == [paging.page(df, limit, i * limit).collect() for i in range(len(pages))]
+        assert sum(map(len, pages)) == len(values)
+
+
+def test_years_reach_the_scan(spark, small):
+    pages = [api.port_rows(spark, small, year=2024), api.state_rows(spark, small, year=2024), api.wits_rows(spark, small, year=2024),
+             api.read_commodity_rows(spark, small, year=2024, month=3)]
+    for page, column in zip(pages, ("YEAR", "YEAR", "TIME_PERIOD", "YEAR"), strict=True):
+        plan = page._jdf.queryExecution().executedPlan().toString()
+        assert f"EqualTo({column},2024)" in plan.split("PushedFilters")[1]
+    first = api.port_rows(spark, small, year=2024).collect()
+    from tradelake.operators import paging
+    assert api.port_rows(spark, small, year=2024, after=paging.bookmark(first)).collect() == api.port_rows(spark, small, year=2024, offset=10).collect()

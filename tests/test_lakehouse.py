@@ -101,3 +101,23 @@ def test_the_flow_returns_refused_responses(spark, odd):
     refused = {(r.request_id, r.reason) for r in flow.rejects.collect()}
     expected = {(request_id, reason) for source, request_id, _, reason in ref.rejects(ref.load(odd)).values() if source != "trains"}
     assert refused == expected and refused
+
+
+def test_bad_values_are_set_aside(spark, small, tmp_path):
+    # Made-up damage: text that the typed views can't hold, beside odd text that they can.
+    bad = {"GEN_VAL_MO": ["", "NaN", "Infinity", "1,5", "1,5"], "YEAR": ["20x4"], "CTY_CODE": ["--", "99999999999"], "MONTH": ["-"]}
+    good = {"GEN_VAL_MO": [" 12.5e3 ", None, "-.5"], "CTY_CODE": ["-", "+12"], "DISTRICT": ["-"]}
+    for table in ("import_hs", "export_hs", "import_port", "export_port", "import_state", "export_state"):
+        rows = spark.read.parquet(f"{small}/{table}.parquet").limit(40)
+        if table == "import_hs":
+            row = rows.first().asDict()
+            more = [row | {column: value} for part in (bad, good) for column, values in part.items() for value in values] + [row | {"YEAR": "x", "MONTH": "x"}]
+            rows = rows.union(spark.createDataFrame([tuple(r[c] for c in rows.columns) for r in more], rows.schema))
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = {(r.table_name, r.column_name): (r.bad_rows, r.bad_values) for r in lakehouse.landing_check(spark, str(tmp_path)).collect()}
+    expected = {("import_hs", "GEN_VAL_MO"): (5, 4), ("import_hs", "YEAR"): (2, 2), ("import_hs", "CTY_CODE"): (2, 2), ("import_hs", "MONTH"): (2, 2)}
+    assert {k: v for k, v in found.items() if v != (0, 0)} == expected and len(found) > 40
+    views, _ = lakehouse.check_landing(spark, str(tmp_path), *lakehouse.home(spark, str(tmp_path)))
+    assert len(views) == 6 and views["staged_import_hs"].where("GEN_VAL_MO IS NULL OR IMPORT_YEAR > 0").count() == 40 + 6
+    aside = spark.table(f"{lakehouse.home(spark, str(tmp_path))[0]}.quarantine_import_hs").collect()
+    assert len(aside) == 10 and ["MONTH", "YEAR"] in [sorted(r.bad_columns) for r in aside]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from tradelake.plans import (
     analysis,
     api,
+    arrivals,
     census_reports,
     current_reports,
     dashboard,
@@ -29,7 +30,7 @@ from tradelake.plans import (
     wits_reports,
 )
 
-MODULES = (census_reports, current_reports, wits_reports, timeline, analysis, api, dashboard, ingest_jobs, lakehouse)
+MODULES = (census_reports, current_reports, wits_reports, timeline, analysis, api, arrivals, dashboard, ingest_jobs, lakehouse)
 
 
 def jobs() -> dict[str, Callable]:

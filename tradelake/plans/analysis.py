@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.columns import month_start, strict_int
-from tradelake.operators import census, current, effects, levels, reach, search, surcharges
+from tradelake.functions.columns import month_start, strict_double, strict_int
+from tradelake.operators import census, current, effects, levels, outliers, reach, search, surcharges
 from tradelake.operators.tariffs import chapter99_surcharges, prepare_schedule
 from tradelake.plans import timeline
 from tradelake.plans.current_reports import _CURRENT_SQL, landed
@@ -83,6 +83,18 @@ def commodity_search(spark: SparkSession, data_dir: str, texts: Sequence[str] =
     return search.search(build_word_index(spark, data_dir), texts)
 
 
+def unusual_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import records whose value per unit is far from the commodity's usual one, a sign of wrong quantities, units or values."""
+    rows = read_table(spark, data_dir, "import_hs").where("DISTRICT != '-' AND CTY_CODE != '-' AND SUMMARY_LVL = 'DET'").select(
+        "DISTRICT", "CTY_CODE", "I_COMMODITY", strict_int("YEAR", "YEAR").alias("year"), strict_int("MONTH", "MONTH").alias("month"), "UNIT_QY1",
+        strict_double("GEN_VAL_MO", "GEN_VAL_MO").alias("value"), strict_double("GEN_QY1_MO", "GEN_QY1_MO").alias("quantity"))
+    records = rows.where("value > 0 AND quantity > 0").distinct().withColumns({
+        "u": F.log(F.col("value") / F.col("quantity")), "unit": F.coalesce(F.concat(F.lit("="), "UNIT_QY1"), F.lit(""))})
+    return outliers.unusual_values(records, ["I_COMMODITY", "unit"]).select(
+        "DISTRICT", "CTY_CODE", "I_COMMODITY", "year", "month", "UNIT_QY1", "value", "quantity",
+        (F.col("value") / F.col("quantity")).alias("unit_value"), F.exp("median").alias("usual_unit_value"), "score")
+
+
 TRADE_ROLLUP_SQL = _CURRENT_SQL + """
 , levels AS (
   SELECT *, 'HS2' AS commodity_level, left(commodity, 2) AS code FROM current_trade WHERE level = 'hs' UNION ALL

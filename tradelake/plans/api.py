@@ -4,6 +4,7 @@ staged views and JSON records."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.operators import census, paging, records, staging
 from tradelake.plans.timeline import staged_tariff_timeline
@@ -11,9 +12,19 @@ from tradelake.schemas import IMPORT, flow
 from tradelake.sources.tables import read_table
 
 
-def staged_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
+def staged_view(spark: SparkSession, data_dir: str, view: str, year: int | None = None) -> DataFrame:
+    """A typed view, optionally of one year.  The year is compared as landed, four digits of text, so the filter reaches the scan."""
     raw_name, _ = staging.VIEWS[view]
-    return staging.stage(read_table(spark, data_dir, raw_name), view)
+    raw = read_table(spark, data_dir, raw_name)
+    if year:
+        raw = raw.where(F.col("TIME_PERIOD" if raw_name.startswith("wits") else "YEAR") == str(year))
+    return staging.stage(raw, view)
+
+
+def _page(rows: DataFrame, limit: int, offset: int, after: paging.Bookmark | None) -> DataFrame:
+    if after and offset:
+        raise ValueError("give an offset or a bookmark, not both")
+    return paging.next_page(rows, after, limit) if after else paging.page(rows, limit, offset)
 
 
 def register_staged_views(spark: SparkSession, data_dir: str) -> list[str]:
@@ -90,28 +101,31 @@ def staged_wits_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wits_rows(spark: SparkSession, data_dir: str, data_type: str = "trade", partner: str | None = None,
-              year: int | None = None, limit: int = 10, offset: int = 0) -> DataFrame:
+              year: int | None = None, limit: int = 10, offset: int = 0,
+              after: paging.Bookmark | None = None) -> DataFrame:
     """A page of WITS trade or tariff rows, optionally by partner and year."""
     if data_type not in ("trade", "tariff"):
         raise ValueError(f"data_type must be 'trade' or 'tariff', got {data_type!r}")
-    view = staged_view(spark, data_dir, f"staged_wits_{data_type}")
-    return paging.page(paging.filter_on(view, PARTNER_CTY=partner, TIME_PERIOD=year), limit, offset)
+    view = staged_view(spark, data_dir, f"staged_wits_{data_type}", year)
+    return _page(paging.filter_on(view, PARTNER_CTY=partner), limit, offset, after)
 
 
 def port_rows(spark: SparkSession, data_dir: str, data_type: str = "import", country_name: str | None = None,
-              year: int | None = None, limit: int = 10, offset: int = 0) -> DataFrame:
+              year: int | None = None, limit: int = 10, offset: int = 0,
+              after: paging.Bookmark | None = None) -> DataFrame:
     """A page of monthly port rows of one flow, optionally by country and year."""
     f = flow(data_type)
-    view = staged_view(spark, data_dir, f"staged_{f.name}_port")
-    return paging.page(paging.filter_on(view, CTY_NAME=country_name, **{f.year: year}), limit, offset)
+    view = staged_view(spark, data_dir, f"staged_{f.name}_port", year)
+    return _page(paging.filter_on(view, CTY_NAME=country_name), limit, offset, after)
 
 
 def state_rows(spark: SparkSession, data_dir: str, data_type: str = "import", country_name: str | None = None,
-               year: int | None = None, state: str | None = None, limit: int = 10, offset: int = 0) -> DataFrame:
+               year: int | None = None, state: str | None = None, limit: int = 10, offset: int = 0,
+              after: paging.Bookmark | None = None) -> DataFrame:
     """A page of monthly state rows of one flow, optionally by country, state and year."""
     f = flow(data_type)
-    view = staged_view(spark, data_dir, f"staged_{f.name}_state")
-    return paging.page(paging.filter_on(view, CTY_NAME=country_name, STATE_ID=state, **{f.year: year}), limit, offset)
+    view = staged_view(spark, data_dir, f"staged_{f.name}_state", year)
+    return _page(paging.filter_on(view, CTY_NAME=country_name, STATE_ID=state), limit, offset, after)
 
 
 def wits_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +165,9 @@ def read_commodity_rows(spark: SparkSession, data_dir: str, data_type: str = "im
     """A page of commodity totals of one flow with optional filters, as the API serves them."""
     f = flow(data_type)
     table = read_table(spark, data_dir, f"{f.name}_hs")
+    for column, value, digits in (("YEAR", year, 4), ("MONTH", month, 2)):
+        if value:  # as landed, so that the filter reaches the scan
+            table = table.where(F.col(column) == f"{int(value):0{digits}d}")
     totals = census.commodity_totals(census.flow_rows(table, f), country_name, year, month, detail_only)
     page = paging.page(totals.select("commodity", "description", "total_value"), limit, offset)
     return page.toDF(f.commodity, f.description, "total_value")

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import staging
+from tradelake.operators import quarantine, staging
 from tradelake.plans import ingest_jobs
 from tradelake.plans.timeline import TARIFF_TIMELINE_SQL, build_timeline
-from tradelake.schemas import SCHEMAS
+from tradelake.schemas import CENSUS_FIELDS, SCHEMAS
 from tradelake.session import home
 from tradelake.sources import lake
 from tradelake.sources.tables import read_table
@@ -165,6 +165,33 @@ def land_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_computed(view_years(flow.views))  # a row a view and year
 
 
+CHECKED_VIEWS = [view for view in STAGED_OVER_RAW if staging.VIEWS.get(view, ("wits",))[0] in CENSUS_FIELDS]
+
+
+def check_landing(spark: SparkSession, data_dir: str, database: str, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Staged views over the good Census rows, and how many values are bad in each column.
+
+    Every landing table is divided in two: ``quarantine_<table>`` holds the rows
+    with a value that its view can't hold, unchanged and with the names of the
+    bad columns, ``clean_<table>`` all others.
+    """
+    lake.create_database(spark, database, root)
+    views, counts = {}, []
+    for view in CHECKED_VIEWS:
+        table = staging.VIEWS[view][0]
+        judged = quarantine.judge(read_table(spark, data_dir, table), view)
+        bad = lake.publish(judged.where(F.size(quarantine.BAD) > 0), database, f"quarantine_{table}")
+        clean = lake.publish(judged.where(F.size(quarantine.BAD) == 0).drop(quarantine.BAD), database, f"clean_{table}")
+        views[view] = staging.stage(clean, view)
+        counts.append(quarantine.bad_counts(bad, table, view))
+    return views, reduce(DataFrame.unionByName, counts)
+
+
+def landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside landed Census rows that the typed views can't hold; bad rows and values per table and column."""
+    return as_computed(check_landing(spark, data_dir, *home(spark, data_dir))[1])  # a row a column
+
+
 # The rebuilt raw table equals its landing table row for row.
 RAW_TABLE_SQL = "SELECT * FROM import_hs"
 

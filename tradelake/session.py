@@ -48,8 +48,14 @@ def work_root(spark: SparkSession) -> str:
 
 
 def home(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Database and folder of the lake that is built from the landing tables in ``data_dir``."""
-    name = "lake_" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Database and folder of the lake that is built from the landing tables in ``data_dir``.
+
+    A session whose catalog ends with it has a lake of its own, as it can't know
+    the tables of earlier ones; with a lasting catalog (Hive) all sessions share it.
+    """
+    lasting = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
+    owner = "" if lasting else spark.sparkContext.applicationId
+    name = "lake_" + hashlib.sha256(f"{owner} {data_dir.rstrip('/')}".encode()).hexdigest()[:12]
     return name, f"{work_root(spark)}/tradelake/{name}"
 
 
