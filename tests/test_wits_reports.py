@@ -47,3 +47,12 @@ def test_other_classifications_match_sql(spark, sf, group):
     WHERE product_group = '{group}' AND PRODUCTCODE IS DISTINCT FROM 'Total'
     """
     assert_same(wits.annual_product_slice(read_table(spark, sf, "wits_trade"), group), oracle(sf, sql))
+
+
+def test_tables_are_read_once(spark, small):
+    from tradelake.plans import timeline
+    for job, table in ((wr.share_with_others, "wits_trade"), (wr.import_export_compare, "wits_trade"), (wr.unpivot_flows, "wits_trade"),
+                       (wr.annual_product_mix, "wits_trade"), (timeline.trade_vs_tariff, "import_hs")):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        scanned = {"wits_trade": "OBS_VALUE", "import_hs": "GEN_VAL_MO"}[table]
+        assert sum("Relation [" in line and scanned in line for line in plan.splitlines()) == 1, job

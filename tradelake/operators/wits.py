@@ -6,7 +6,7 @@ reporter at once; picking one reporter or year is a filter on the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import classify_product, product_label, strict_int
@@ -61,27 +61,20 @@ def share_with_others(slice_: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     year) total; fold the rest into one 'Others' row per group.
 
     Rows whose share is undefined (NULL value or zero total) are dropped, and
-    kept rows are not regrouped.  Group totals and Others sums are partial
-    (map-side) aggregations, so a group swollen by repeated rows is summed in
-    every task before it moves; the totals, one row per group, are joined
-    back to the rows, which adaptive execution broadcasts when they are small
-    and splits by skew when they are not.
+    kept rows are not regrouped.  The table is read once: repeated rows are
+    counted together before anything moves, which leaves a group as many rows
+    as it has different product values, and unfolded at the end.
     """
     group = ["REPORTER", "flow", "TIME_PERIOD"]
-    totals = slice_.groupBy(*group).agg(F.sum("OBS_VALUE").alias("_total"))
-    shared = (
-        slice_.join(totals, group, "inner")
-        .withColumn("_share", F.try_divide(F.col("OBS_VALUE"), F.col("_total")) * 100.0)
-        .where(F.col("_share").isNotNull())
-    )
-    kept = shared.where(F.col("_share") >= threshold).select(*group, "PRODUCTCODE", "OBS_VALUE")
-    others = (
-        shared.where(F.col("_share") < threshold)
-        .groupBy(*group)
-        .agg(F.sum("OBS_VALUE").alias("OBS_VALUE"))
-        .select(*group, F.lit(OTHERS).alias("PRODUCTCODE"), "OBS_VALUE")
-    )
-    return kept.unionByName(others)
+    counted = slice_.where(F.col("OBS_VALUE").isNotNull()).groupBy(*group, "PRODUCTCODE", "OBS_VALUE").agg(F.count("*").alias("_n"))
+    total = F.sum(F.col("OBS_VALUE") * F.col("_n")).over(Window.partitionBy(*group))
+    share = F.try_divide(F.col("OBS_VALUE"), total) * 100.0
+    kept = F.col("_share") >= threshold
+    rows = counted.withColumn("_share", share).where(F.col("_share").isNotNull()).groupBy(
+        *group, F.when(kept, F.col("PRODUCTCODE")).otherwise(F.lit(OTHERS)).alias("PRODUCTCODE"), F.when(kept, F.col("OBS_VALUE")).alias("_own"),
+    ).agg(F.sum("_n").alias("_n"), F.sum(F.col("OBS_VALUE") * F.col("_n")).alias("_sum"))
+    times = F.when(F.col("_own").isNull(), 1).otherwise(F.col("_n")).cast("int")
+    return rows.select(*group, "PRODUCTCODE", F.explode(F.array_repeat(F.coalesce("_own", "_sum"), times)).alias("OBS_VALUE"))
 
 
 def trillions_label(total: F.Column) -> F.Column:
@@ -120,17 +113,17 @@ def annual_totals(trade: DataFrame) -> DataFrame:
 def import_export_compare(shares: DataFrame) -> DataFrame:
     """Pair import and export values by product label per reporter and year.
 
-    A full outer equi-join on (reporter, year, label); a side without the
-    label shows 0.  Repeated labels pair up as a join does (m x n rows).
+    One row for each import and export value of the same reporter, year and
+    label, as a join of the two sides gives; a side without the label shows 0.
+    Both sides come from one grouping, so the table is read once.
     """
+    def side(flow: str) -> F.Column:
+        return F.collect_list(F.when(F.col("flow") == flow, F.col("OBS_VALUE")))
+
     keys = ["REPORTER", "TIME_PERIOD", "PRODUCTCODE"]
-    imports = shares.where(F.col("flow") == "import").select(*keys, F.col("OBS_VALUE").alias("import_value"))
-    exports = shares.where(F.col("flow") == "export").select(*keys, F.col("OBS_VALUE").alias("export_value"))
-    return imports.join(exports, keys, "full").select(
-        *keys,
-        F.coalesce("import_value", F.lit(0.0)).alias("import_value"),
-        F.coalesce("export_value", F.lit(0.0)).alias("export_value"),
-    )
+    both = shares.groupBy(*keys).agg(side("import").alias("imports"), side("export").alias("exports"))
+    values = lambda c: F.explode(F.when(F.size(c) == 0, F.array(F.lit(0.0))).otherwise(F.col(c)))
+    return both.select(*keys, values("imports").alias("import_value"), "exports").select(*keys, "import_value", values("exports").alias("export_value"))
 
 
 def unpivot_flows(compare: DataFrame) -> DataFrame:

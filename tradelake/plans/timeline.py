@@ -3,7 +3,7 @@ stored timeline itself, and the views that put it beside China imports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions import columns as fn
@@ -125,15 +125,13 @@ def tariff_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_vs_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly China imports per HS6 code beside its base and effective tariff."""
-    trade = census.monthly_trade_by_month_start(read_table(spark, data_dir, "import_hs"), IMPORT, "CHINA")
-    first = trade.groupBy("hts6").agg(F.min("month").alias("first_month"))
-    timeline = staging.stage_timeline(build_timeline(spark, data_dir)).withColumnRenamed("date_tariff", "month")
-    tariff = (
-        timeline.join(first, "hts6", "inner").where(F.col("month") >= F.col("first_month"))
-        .select("hts6", "month", "base_mfn_rate", "effective_ad_val_rate")
-    )
-    return trade.join(tariff, ["hts6", "month"], "full").select(
+    """Monthly China imports per HS6 code beside its base and effective tariff, from the code's first import month on."""
+    trade = census.monthly_trade_by_month_start(read_table(spark, data_dir, "import_hs"), IMPORT, "CHINA").withColumn("imported", F.lit(True))
+    rates = staging.stage_timeline(build_timeline(spark, data_dir)).select(
+        "hts6", F.col("date_tariff").alias("month"), "base_mfn_rate", "effective_ad_val_rate")
+    first_month = F.min(F.when(F.col("imported"), F.col("month"))).over(Window.partitionBy("hts6"))  # a code's months
+    joined = trade.join(rates, ["hts6", "month"], "full").withColumn("first_month", first_month)
+    return joined.where(F.col("imported") | (F.col("month") >= F.col("first_month"))).select(
         "hts6", "month", "TOTAL_VAL_MO", "base_mfn_rate", "effective_ad_val_rate",
         (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate"),
     )
