@@ -30,7 +30,7 @@ def store(df: DataFrame, name: str, batch_bytes: int = 8 << 20) -> tuple[DataFra
 
 def limit_batches(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
     """From now on, unless the session has a limit of its own, Python gets rows in batches of about ``batch_bytes``."""
-    if int(spark.conf.get(_BATCH, "-1")) in (-1, (1 << 31) - 1):
+    if spark.conf.get(_BATCH, None) is None:
         spark.conf.set(_BATCH, batch_bytes)
 
 
