@@ -6,6 +6,8 @@ of very long texts would otherwise take much of an executor's memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +21,35 @@ from tradelake.llm.tokens import read_vocabulary
 from tradelake.session import fresh_dir
 
 
+def apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` makes of ``docs``, whose columns come back as they were: those that the stages
+    don't name are renamed meanwhile, so that none clashes with a column that a stage adds."""
+    names = [c if c in ("doc_id", "text", "n_chars") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages that ``lang`` names."""
     limit_batches(spark)
-    return identify_language(docs, train(docs)).where(~F.col("rejected")).select(docs.columns)
+    model = train(docs)
+    return apart(docs, lambda rows: identify_language(rows, model).where(~F.col("rejected")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
     limit_batches(spark)
-    return one_of_each(docs)
+    return apart(docs, one_of_each)
 
 
 def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document has; documents stay, if need be empty."""
     limit_batches(spark)
-    left = remove_repeated_passages(docs)
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return remove_repeated_passages(rows).withColumn("n_chars", n_chars.cast(rows.schema["n_chars"].dataType))
+
+    return apart(docs, cut)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
