@@ -196,7 +196,8 @@ def test_medians_of_large_and_small_groups(spark):
     assert {r.k: (r.median, r.total) for r in medians(df, ["k"], "v").collect()} == {k: (pytest.approx(np.median(v)), len(v)) for k, v in groups.items()}
 
 
-def test_unusual_unit_values_equal_plain_medians(spark, sf):
+def test_unusual_unit_values_equal_plain_medians(spark, data_root):
+    sf = os.path.join(data_root, "sf0.1")
     rows = oracle(sf, "SELECT DISTINCT DISTRICT, CTY_CODE, I_COMMODITY, YEAR, MONTH, UNIT_QY1, CAST(GEN_VAL_MO AS DOUBLE) AS v, CAST(GEN_QY1_MO AS DOUBLE) AS q FROM import_hs "
                       "WHERE DISTRICT <> '-' AND CTY_CODE <> '-' AND SUMMARY_LVL = 'DET' AND CAST(GEN_VAL_MO AS DOUBLE) > 0 AND CAST(GEN_QY1_MO AS DOUBLE) > 0")
     groups = defaultdict(list)
@@ -209,4 +210,16 @@ def test_unusual_unit_values_equal_plain_medians(spark, sf):
         if len(own) >= 10 and spread >= 1e-9:
             expected += [(*r[:2], commodity, *r[2:4], unit, *r[4:]) for r, x in zip(own, 0.6745 * (u - np.median(u)) / spread, strict=True) if abs(x) > 3.5]
     found = [tuple(r)[:8] for r in analysis.unusual_unit_values(spark, sf).collect()]
-    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert sorted(found, key=str) == sorted(expected, key=str) and found
+
+
+def test_a_wrong_unit_stands_out(spark):
+    from tradelake.operators.outliers import unusual_values
+    random = np.random.default_rng(4)
+    u = np.round(random.normal(3, 0.2, 200), 6)  # made-up unit values, two of them off by the factor 1000
+    u[[5, 150]] += [math.log(1000), -math.log(1000)]
+    groups = {"wide": u, "few": u[:9], "flat": np.append(np.ones(20), 9.0)}
+    df = spark.createDataFrame([(k, i, float(v)) for k, values in groups.items() for i, v in enumerate(values)], "k string, i int, u double")
+    score = 0.6745 * (u - np.median(u)) / np.median(abs(u - np.median(u)))
+    expected = {("wide", i): pytest.approx(score[i]) for i in np.flatnonzero(abs(score) > 3.5).tolist()}
+    assert {(r.k, r.i): r.score for r in unusual_values(df, ["k"]).collect()} == expected and {("wide", 5), ("wide", 150)} <= expected.keys()

@@ -126,3 +126,12 @@ def test_a_host_gets_no_more_requests_than_its_budget(spark):
         urls = [url for url, *_ in attempts(spark, path)]
         assert sum("//a." in url for url in urls) == of_a and sum("//b." in url for url in urls) == 3, run
     assert not any("SECRET" in url for url in urls)
+
+
+def test_results_are_recorded_once(spark):
+    from tradelake.plans import ingest_jobs
+    folder = tempfile.mkdtemp(prefix="attempts-")
+    requests = spark.createDataFrame([("https://a.invalid/1", [OK]), ("https://a.invalid/2", [GONE])], ANSWER)
+    for _ in range(2):
+        ingest_jobs.record_fetches(fetch_in_rounds(requests, RecordedTransport(), f"{folder}/attempts"), "wits", f"{folder}/fetch_log")
+    assert spark.read.parquet(f"{folder}/fetch_log").count() == 2
