@@ -14,9 +14,9 @@ def bit_filter(hashes: DataFrame) -> np.ndarray:
     """A bit for each hash of the only column, as 64-bit words."""
     bits = hashes.toDF("hash").select(F.shiftrightunsigned("hash", 64 - LOG_BITS).alias("bit"))
     words = bits.selectExpr("CAST(bit DIV 64 AS int) AS word", "shiftleft(1L, CAST(bit % 64 AS int)) AS mask")
-    found = words.groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()  # 2**20 rows at most
+    found = words.groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()  # 2**20 rows at most, as arrays
     out = np.zeros(1 << (LOG_BITS - 6), np.int64)
-    out[found["word"]] = found["mask"]
+    out[found["word"].to_numpy()] = found["mask"].to_numpy()
     return out.view(np.uint64)
 
 
