@@ -164,7 +164,7 @@ def train(docs: DataFrame, sample_size: int = SAMPLE) -> tuple[dict[str, Smoothe
 
     schema = ", ".join(f"{c} long" for c in [*GRAMS, "n"]) + ", lang string"
     counts = sample.select("text", "lang").mapInArrow(count, schema).groupBy("lang", f"gram{ORDER}")
-    counts = counts.agg(F.sum("n").alias("n"), *(F.first(c).alias(c) for c in GRAMS if c != f"gram{ORDER}")).toPandas()  # grams of the sample
+    counts = counts.agg(F.sum("n").alias("n"), *(F.first(c).alias(c) for c in GRAMS if c != f"gram{ORDER}")).toArrow().to_pandas()  # grams of the sample
     models = {lang: Smoothed(found) for lang, found in counts.groupby("lang")}
     names = sorted(models)
 
