@@ -24,8 +24,8 @@ from .texts import blocks
 from .tokens import encoder, read_vocabulary
 
 CAPACITY = 4096
-#: Documents that are packed together.
-GROUP = 2048
+#: Documents that are packed together, and tokens after which a group ends earlier.
+GROUP, GROUP_TOKENS = 2048, 1 << 22
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -129,13 +129,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
             sequence += int(number.max()) + 1
             return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], NAMES)
 
-        waiting = 0
         for rows, words in blocks(batches):
             held.append((rows.column("doc_id").cast(pa.int64()), *encode(words)))
-            waiting += len(rows)
-            if waiting >= GROUP:
+            if sum(len(h[0]) for h in held) >= GROUP or sum(len(h[1]) for h in held) >= GROUP_TOKENS:
                 yield packed()
-                waiting = 0
         if held:
             yield packed()
 
