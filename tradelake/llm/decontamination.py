@@ -6,12 +6,12 @@ bit of that word says, so two walks fall into step again after an edit.  A key
 samples a few steps of a walk.  Walks start at every word of the items and of
 the documents; several walks with bits of their own make sure that an item is
 met.  Where keys agree, the whole item is aligned and its edits are counted.
+Items too short for a walk are looked up by all their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from .texts import Words, blocks, mix
 
 #: Part of an item's words that may be added, left out or replaced.
 MAX_EDITS = 0.2
-#: Shorter items can't be told from ordinary phrases and are passed over.
+#: Shorter items can't be told from ordinary phrases once edited, so they count only as they are.
 MIN_WORDS = 8
 #: Steps of each walk that its key samples.
 SAMPLED = [(0, 1, 3, 5, 8), (0, 2, 4, 7, 9), (0, 2, 3, 6, 8), (0, 1, 4, 6, 7), (0, 3, 5, 6, 9), (0, 2, 5, 7, 8)]
-#: Items that are searched for in one pass over the documents.
-PART = 20_000
+#: Bytes of items that are searched for in one pass over the documents, about.
+PART_BYTES = 4 << 20
+#: Cells of the tables that some alignments take together; a longer item is aligned on its own.
+CELLS = 1 << 20
 
 MATCHES = "doc_id long, item_id long, first_word long, n_words long, edits long"
 
@@ -38,9 +40,14 @@ class Items:
         data = [t.encode() for t in texts]
         words = Words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])).lower()
         self.ids, self.length = np.array(ids, np.int64), words.counts
-        self.words = np.zeros((len(ids), max(1, self.length.max(initial=0))), np.uint64)
+        self.words, self.first = words.hashes, words.first
+        self.short = {}  # length: hashes of all words of the items that have it, in order, and the items
+        for length in np.unique(self.length[(self.length > 0) & (self.length < MIN_WORDS)]).tolist():
+            at, hashes = words.windows(length)
+            whole = self.length[words.text_of[at]] == length
+            order = np.argsort(hashes[whole])
+            self.short[length] = hashes[whole][order], words.text_of[at[whole]][order]
         place = np.arange(len(words)) - words.first[words.text_of]
-        self.words[words.text_of, place] = words.hashes
         start = np.flatnonzero(self.length[words.text_of] >= MIN_WORDS)
         end = words.first[1:][words.text_of]
         self.keys, self.maybe = [], []
@@ -72,20 +79,35 @@ class Items:
                     use = self.maybe[walk][sampled.index(step)][key & _MASK]
                     start, at, key = start[use], at[use], key[use]
             keys, item, place = self.keys[walk]
-            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
-            of = np.repeat(np.arange(len(key)), high - low)
-            hit = np.arange(len(of)) - np.repeat(np.cumsum(high - low) - high + low, high - low) + low[of]
+            of, hit = _matches(keys, key)
             out.append(np.stack([words.text_of[start[of]], item[hit], start[of] - place[hit]]))
+        for length, (keys, item) in self.short.items():
+            at, hashes = words.windows(length)
+            of, hit = _matches(keys, hashes)
+            text, item = words.text_of[at[of]], item[hit]
+            _, once = np.unique(text * len(self.ids) + item, return_index=True)
+            out.append(np.stack([text, item, at[of]])[:, once])
         found = np.concatenate(out, axis=1)
+        # A text must have room for the item.
+        found = found[:, words.counts[found[0]] >= (1 - MAX_EDITS) * self.length[found[1]]]
         # Starts that differ by a few words give one alignment.
-        _, once = np.unique((found[0] * len(self.ids) + found[1]) * (len(h) // 4 + 2 + self.words.shape[1]) + (found[2] + self.words.shape[1]) // 4, return_index=True)
+        longest = self.length.max(initial=0)
+        near = (found[2] + longest) // apart(self.length[found[1]])
+        _, once = np.unique((found[0] * len(self.ids) + found[1]) * (len(h) + longest + 1) + near, return_index=True)
         return tuple(found[:, once])
 
     def search(self, words: Words) -> tuple[np.ndarray, ...]:
         """Text, item, first word in the text and edits of each text's best match with each item."""
         words = words.lower()
         text, item, start = self.candidates(words) if len(words) else (np.zeros(0, np.int64),) * 3
-        edits = np.concatenate([self.align(words, text[i : i + 2000], item[i : i + 2000], start[i : i + 2000]) for i in range(0, len(text), 2000)] or [text])
+        order = np.argsort(self.length[item], kind="stable")  # items of about one length are aligned together
+        text, item, start = text[order], item[order], start[order]
+        edits, at = np.zeros(len(text), np.int64), 0
+        while at < len(text):
+            to = at + int(np.searchsorted(self.length[item[at:]] * np.arange(1, len(item) - at + 1), CELLS // 4, "right"))
+            part = slice(at, max(at + 1, to))
+            edits[part] = self.align(words, text[part], item[part], start[part])
+            at = part.stop
         near = np.flatnonzero(edits <= MAX_EDITS * self.length[item])
         near = near[np.lexsort((start[near], edits[near], item[near], text[near]))]
         _, best = np.unique(text[near] * max(1, len(self.ids)) + item[near], return_index=True)
@@ -93,31 +115,39 @@ class Items:
         return text[near], item[near], np.maximum(start[near] - words.first[text[near]], 0), edits[near]
 
     def align(self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Fewest edits that make the item a run of words around ``start``."""
+        """Fewest edits that make the item a run of words that begins around ``start``."""
         length = self.length[item]
-        slack = int(length.max(initial=0) * MAX_EDITS) + 4
-        place = start[:, None] + np.arange(-slack, length.max(initial=0) + slack)
+        longest = length.max(initial=0)
+        slack = int(longest * MAX_EDITS) + int(apart(longest))
+        place = start[:, None] + np.arange(-slack, longest + slack)
         inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
         region = np.where(inside, words.hashes[np.clip(place, 0, len(words) - 1)], np.uint64(0))
-        items = self.words[item]
+        place = np.arange(longest)
+        items = np.where(place < length[:, None], self.words[np.minimum(self.first[item][:, None] + place, len(self.words) - 1)], np.uint64(0))
         # A word of the item that isn't near its place costs an edit.
-        near = np.zeros((len(item), length.max(initial=0)), bool)
+        near = np.zeros(items.shape, bool)
         for shift in range(2 * slack + 1):
-            near |= items[:, : near.shape[1]] == region[:, shift : shift + near.shape[1]]
-        missing = length - (near & (np.arange(near.shape[1]) < length[:, None])).sum(axis=1)
+            near |= items == region[:, shift : shift + longest]
+        missing = length - (near & (place < length[:, None])).sum(axis=1)
         out, open_ = length.copy(), np.flatnonzero(missing <= MAX_EDITS * length)
         items, region, length = items[open_], region[open_], length[open_]
-        columns = np.arange(region.shape[1] + 1)
-        row = np.zeros((len(open_), len(columns)), np.int64)
+        # Edits up to each word of the item, by how far the text is ahead of it.
+        ahead = np.arange(2 * slack + 1, dtype=np.int32)
+        row = np.zeros((len(open_), len(ahead)), np.int32)
         for i in range(length.max(initial=0)):
-            following = row + 1
-            following[:, 1:] = np.minimum(following[:, 1:], row[:, :-1] + (items[:, i][:, None] != region))
-            row = np.minimum.accumulate(following - columns, axis=1) + columns
+            following = row + (items[:, i][:, None] != region[:, i : i + len(ahead)])
+            following[:, :-1] = np.minimum(following[:, :-1], row[:, 1:] + 1)
+            row = np.minimum.accumulate(following - ahead, axis=1) + ahead
             done = length == i + 1
             out[open_[done]] = row[done].min(axis=1)
         return out
 
 
+def apart(length: np.ndarray) -> np.ndarray:
+    """Words by which starts of items of this length must differ to be aligned each on its own."""
+    return np.maximum(4, length // 100)
+
+
 _MASK = np.uint64((1 << 18) - 1)
 
 
@@ -132,10 +162,24 @@ def move(hashes: np.ndarray, walk: int, step: int) -> np.ndarray:
     return (hashes >> np.uint64(walk * 10 + step) & np.uint64(1)).astype(np.int64)
 
 
+def _matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of equal hashes in ``wanted`` and in the sorted ``keys``."""
+    low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+    of = np.repeat(np.arange(len(wanted)), high - low)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(high - low) - high + low, high - low) + low[of]
+
+
 def _parts(benchmark: DataFrame) -> Iterator[Items]:
-    rows = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").toLocalIterator()
-    while part := list(islice(rows, PART)):
-        yield Items([r["item_id"] for r in part], [r["text"] for r in part])
+    ids, texts, size = [], [], 0
+    for row in benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").toLocalIterator():
+        ids.append(row["item_id"])
+        texts.append(row["text"])
+        size += len(row["text"])
+        if size >= PART_BYTES:
+            yield Items(ids, texts)
+            ids, texts, size = [], [], 0
+    if ids:
+        yield Items(ids, texts)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,8 +187,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item is there if at most a fifth of its words are edited; case and white
     space don't count.  NULL and empty texts hold nothing;
-    items of fewer than eight words are passed over; rows that repeat a
-    ``doc_id`` are searched one by one.
+    items of fewer than eight words must be there without edits; rows that
+    repeat a ``doc_id`` are searched one by one.
     """
 
     def searched(items: Items) -> DataFrame:
