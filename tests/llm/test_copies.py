@@ -1,7 +1,9 @@
 import re
 from collections import Counter
 
-from tradelake.llm import decontamination, near_duplicates, substrings
+import pytest
+
+from tradelake.llm import decontamination, groups, near_duplicates, substrings
 
 
 def split(text):
@@ -37,22 +39,33 @@ def test_large_group_of_edited_copies_stays_together(spark):
     assert {r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
-def test_passages_of_earlier_documents_go(rows, docs):
+@pytest.mark.parametrize("length", [5, 13, 30])
+def test_passages_of_earlier_documents_go(rows, docs, length):
     first = {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):
         w = split(text)
-        for i in range(len(w) - 12):
-            first.setdefault(tuple(w[i : i + 13]), doc_id)
+        for i in range(len(w) - length + 1):
+            first.setdefault(tuple(w[i : i + length]), doc_id)
     expected = []
     for doc_id, text, *_ in rows:
         w = split(text)
-        gone = {i + k for i in range(len(w) - 12) if first[tuple(w[i : i + 13])] < doc_id for k in range(13)}
+        gone = {i + k for i in range(len(w) - length + 1) if first[tuple(w[i : i + length])] < doc_id for k in range(length)}
         expected.append((doc_id, len(w), len(gone), [x for i, x in enumerate(w) if i not in gone]))
-    found = substrings.remove_repeated_passages(docs).collect()
+    found = substrings.remove_repeated_passages(docs, length).collect()
     assert sorted((r.doc_id, r.n_words, r.n_removed, split(r.text)) for r in found) == sorted(expected)
     assert sum(r.n_removed for r in found) > 500
 
 
+def test_rows_meet_common_and_rare_groups(spark, tmp_path):
+    keys = [0] * 500 + [1] * 400 + list(range(2, 1500)) * 2 + [None, 5000]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key long, row long")
+    counts = Counter(keys)
+    every = spark.createDataFrame([(k, -k, counts[k]) for k in range(1400)], "key long, value long, count long")
+    found = groups.with_group(rows, every, ["key"])
+    assert found.columns == ["key", "row", "value"]
+    assert sorted(map(tuple, found.collect())) == sorted((k, i, -k) for i, k in enumerate(keys) if k is not None and k < 1400)
+
+
 def test_benchmark_items_are_found_in_spite_of_edits(spark, docs, rows):
     item = [f"item{i}" for i in range(40)]
     edited = [w for i, w in enumerate(item) if i not in (4, 21)] + ["more"]
@@ -66,6 +79,17 @@ def test_benchmark_items_are_found_in_spite_of_edits(spark, docs, rows):
     assert decontamination.remove_contaminated(every, benchmark).count() == len(rows) + 2
 
 
+def test_very_short_and_very_long_benchmark_items(spark):
+    long = [f"w{i * 7919 % 49999}" for i in range(50_000)]
+    items = ["One two three  four five", "yes", " ".join(long), *(f"s{i} " * 9 for i in range(1000))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    edited = [w for i, w in enumerate(long) if i % 50]
+    texts = ["so one TWO three four five it is", "one two three four", "one two other four five", "Yes", "yesterday", "x " + " ".join(edited), " ".join(long[:30_000]), "s7 " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in decontamination.find_items(docs, benchmark).collect()}
+    assert found == {(0, 0): 0, (3, 1): 0, (5, 2): 1000, (7, 10): 0}
+
+
 def test_empty_tables(spark, none):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == near_duplicates.one_of_each(none).count() == 0

@@ -1,10 +1,11 @@
 """Removing passages that an earlier document has already.
 
-Windows of words are searched level by level.  First, windows of half the
-length: of those inside each full window only the one with the lowest hash
-counts, which equal full windows share.  Full windows are formed only where
-that half is found in several documents.  Then the earliest document of each
-full window is found, and later ones lose the words that it covers.
+Windows of words are searched level by level, each twice as long as the one
+before.  Of the windows inside each longer one only the one with the lowest hash
+counts, which equal longer windows share.  Those found once are out; the others
+are extended, until the full length is reached or none is left.  Then the
+earliest document of each full window is found, and later ones lose the words
+that it covers.
 
 All windows of a text that an earlier document has whole are repeated, so such
 copies take no part in the search.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,40 +24,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .filters import bit_filter, maybe_in
+from .groups import with_group
 from .repetition import covered_words
 from .storage import discard, store
 from .texts import Words, blocks, mix
 
 WINDOW = 13
+#: Shorter windows are too common to tell texts apart.
+SHORTEST = 7
 
 _PLACES = "places_to_cut"
 #: Stands for every window of a text in place of a first word.
 _WHOLE = 0xFFFFFFFF
 
 
-def lowest_halves(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each window, and the lowest hash of the windows of half the length in it."""
-    half = (length + 1) // 2
-    at, halves = words.windows(half)
-    every = np.zeros(len(words), np.uint64)
-    every[at] = halves
-    lowest, span = every, 1
-    while span < length - half + 1:
-        step = min(span, length - half + 1 - span)
+def levels(length: int) -> list[int]:
+    """Lengths of windows, each half of the next, up to ``length``."""
+    out = [length]
+    while (out[0] + 1) // 2 >= SHORTEST:
+        out.insert(0, (out[0] + 1) // 2)
+    return out
+
+
+def lowest_inside(words: Words, short: int, length: int, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each window, and the lowest hash of the ``short`` ones in it, without windows that hold a dead one."""
+    at, hashes = words.windows(short)
+    lowest, span = np.zeros(len(words), np.uint64), 1
+    lowest[at] = np.where(alive[at], hashes, np.uint64(0))
+    while span < length - short + 1:
+        step = min(span, length - short + 1 - span)
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
         span += step
     left = words.first[1:][words.text_of] - np.arange(len(words))
     at = np.flatnonzero(left >= length)
+    at = at[lowest[at] > 0]
     return at, lowest[at]
 
 
-def whole_copies(known: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """A filter of the ``own`` hashes of each text's earliest rows, and ``doc_id`` and ``place`` of its later ones."""
-    rows = known.select("doc_id", F.xxhash64("text").alias("key"), F.shiftright(F.crc32("text"), 1).alias("sum"))
-    texts = rows.groupBy("key", "sum").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = rows.join(texts.where("first < last"), ["key", "sum"]).where("doc_id > first")
+def surviving(words: Words, lengths: list[int], repeated: list[np.ndarray]) -> np.ndarray:
+    """Whether a window that may be repeated starts at each word, by the filters of all shorter levels."""
+    alive = np.ones(len(words), bool)
+    for (short, length), found in zip(pairwise(lengths), repeated, strict=False):
+        at, lowest = lowest_inside(words, short, length, alive)
+        alive = np.zeros(len(words), bool)
+        alive[at] = maybe_in(found, lowest)
+    return alive
+
+
+def whole_copies(known: DataFrame) -> tuple[np.ndarray, DataFrame, list[str]]:
+    """A filter of the ``own`` hashes of each text's earliest rows, and ``doc_id`` and ``place`` of its later ones,
+    and the folders that these are read from."""
+    rows, rows_path = store(known.select("doc_id", F.xxhash64("text").alias("key"), F.shiftright(F.crc32("text"), 1).alias("sum")), "text_keys")
+    texts, texts_path = store(rows.groupBy("key", "sum").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")), "texts")
+    later = with_group(rows, texts.where("first < last").drop("last"), ["key", "sum"]).where("doc_id > first")
     place = F.shiftleft("sum", 32).bitwiseOR(F.lit(_WHOLE))
-    return bit_filter(texts.select(F.xxhash64("key", "first"))), later.select("doc_id", place.alias("place"))
+    return bit_filter(texts.select(F.xxhash64("key", "first"))), later.select("doc_id", place.alias("place")), [rows_path, texts_path]
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -65,37 +88,43 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     the text's checksum, which tell rows with one ``doc_id`` apart.
     """
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    earliest_rows, copies = whole_copies(known)
+    earliest_rows, copies, paths = whole_copies(known)
     known = known.withColumn("own", F.xxhash64(F.xxhash64("text"), "doc_id"))
 
     def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # a copy that the filter lets pass is searched like other texts
             yield batch.filter(pa.array(maybe_in(earliest_rows, batch.column("own").to_numpy().view(np.uint64))))
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in blocks(originals(batches)):
-            at, lowest = lowest_halves(words, length)
-            once = ~pd.Series(mix(lowest + words.text_of[at].astype(np.uint64))).duplicated().to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(lowest[once].view(np.int64))], ["half"])
+    lengths, repeated = levels(length), []
+    for short, longer in pairwise(lengths):
+
+        def lowest(batches: Iterator[pa.RecordBatch], short=short, longer=longer, before=tuple(repeated)) -> Iterator[pa.RecordBatch]:
+            for _, words in blocks(originals(batches)):
+                at, hashes = lowest_inside(words, short, longer, surviving(words, lengths, before))
+                once = ~pd.Series(mix(hashes + words.text_of[at].astype(np.uint64))).duplicated().to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[once].view(np.int64))], ["part"])
 
-    counts = known.mapInArrow(halves, "half long").groupBy("half").count()
-    candidates = bit_filter(counts.where("count > 1").select("half"))
+        counts = known.mapInArrow(lowest, "part long").groupBy("part").count()
+        repeated.append(bit_filter(counts.where("count > 1").select("part")))
+        if not repeated[-1].any():
+            break  # no candidate survives, so none of the longer windows does
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in blocks(originals(batches)):
-            at, lowest = lowest_halves(words, length)
-            use = maybe_in(candidates, lowest)
-            at = at[use]
-            hashes = words.windows(length)[1][use]
+            at, hashes = words.windows(length)
+            use = surviving(words, lengths, repeated)[at]
+            at, hashes = at[use], hashes[use]
             text = words.text_of[at]
             place = checksums(words)[text] << 32 | at - words.first[text]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), rows.column("doc_id").take(pa.array(text)), pa.array(place)], ["window", "doc_id", "place"])
 
     windows, path = store(known.mapInArrow(full, "window long, doc_id long, place long"), "windows")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
-    later = windows.join(earliest, "window").where("doc_id > earliest").select("doc_id", "place")
+    every = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("count"))
+    shared, shared_path = store(every.where("earliest < latest").drop("latest"), "shared_windows")
+    later = with_group(windows, shared, ["window"]).where("doc_id > earliest").select("doc_id", "place")
     found, _ = store(later.union(copies).groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated_windows")
-    discard(docs.sparkSession, path)
+    for read in (path, shared_path, *paths):
+        discard(docs.sparkSession, read)
     return found
 
 
