@@ -48,6 +48,22 @@ def test_differencing_balances_windows():
     assert sums.sum() == sizes.sum() and sums.max() - sums.min() < 20
 
 
+@pytest.mark.parametrize("low, high", [(1, 300), (2100, 2200), (1, 4096), (3000, 20_000)])
+def test_windows_are_added_until_all_fit(low, high):
+    sizes = np.random.default_rng(1).integers(low, high, 200)
+    rest = sizes[sizes % 4096 > 0] % 4096
+    window, sums = packing.fitting_windows(rest, 4096)
+    assert np.array_equal(np.bincount(window, rest, len(sums)), sums) and sums.max() <= 4096
+    doc, start, length, sequence, offset = packing.pack(sizes).T
+    assert np.array_equal(np.bincount(doc, length), sizes)
+    ends = np.bincount(sequence, length).astype(int)
+    assert ends.sum() == sizes.sum() and (ends == 4096).sum() >= sizes.sum() // 4096
+    for at, counts in ((doc, start), (sequence, offset)):  # pieces follow each other without gaps
+        order = np.lexsort([counts, at])
+        first = np.r_[True, np.diff(at[order]) > 0]
+        assert np.array_equal(counts[order][1:], np.where(first[1:], 0, (counts + length)[order][:-1])) and counts[order][0] == 0
+
+
 def test_token_files_return_what_was_written(spark, docs, expected, vocabulary):
     path = fresh_dir(spark, "tokens_test")
     token_files.write_tokens(docs, path, vocabulary)

@@ -4,9 +4,11 @@ Documents are taken in groups as a task reads them.  A document's whole
 sequences are cut off first; what is left of the group's documents is divided
 over windows by Karmarkar-Karp differencing, which merges the two partial
 partitions with the largest spread, largest sums against smallest, until one is
-left with near-equal windows.  What a window holds beyond its capacity is cut
-off and fills gaps elsewhere, and then opens further windows.  The last of
-these are powers of two long, which trainers take without padding.
+left with near-equal windows.  Whenever a window exceeds its capacity, the
+documents are divided anew over more windows, so all of them fit uncut.  The
+emptiest windows are then taken apart to fill the small gaps of the others, and
+what remains of them goes into sequences that are powers of two long, which
+trainers take without padding.
 """
 
 from __future__ import annotations
@@ -59,6 +61,17 @@ def karmarkar_karp(sizes: np.ndarray, k: int) -> np.ndarray:
     return window
 
 
+def fitting_windows(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's window and the windows' sums, none above ``capacity``, which no item exceeds."""
+    k, more = -(-int(sizes.sum()) // capacity), 1
+    while True:
+        window = karmarkar_karp(sizes, k)
+        sums = np.bincount(window, sizes, k).astype(np.int64)
+        if sums.max() <= capacity:
+            return window, sums
+        k, more = min(k + more, len(sizes)), 2 * more  # a window for each item always fits
+
+
 def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """Pieces (document, start, length, sequence, offset) that hold every token of the documents once."""
     pieces, sequences = [], 0
@@ -68,25 +81,22 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
             pieces.append((doc, start, capacity, sequences, 0))
             sequences += 1
     items = np.flatnonzero(rest)
-    k = int(rest.sum()) // capacity
-    over = []
-    if k:
-        filled = [0] * k
-        for doc, window in zip(items.tolist(), karmarkar_karp(rest[items], k).tolist(), strict=True):
-            start, length = int(lengths[doc] - rest[doc]), int(rest[doc])
-            fits = min(length, capacity - filled[window])
-            if fits:
-                pieces.append((doc, start, fits, sequences + window, filled[window]))
-                filled[window] += fits
-            if fits < length:
-                over.append((doc, start + fits, length - fits))
-        room = [(sequences + w, n, capacity) for w, n in enumerate(filled) if n < capacity]
-        sequences += k
-    else:
-        over = [(doc, int(lengths[doc] - rest[doc]), int(rest[doc])) for doc in items.tolist()]
-        room = []
+    full = int(rest.sum()) // capacity
+    places, filled, over = np.zeros(len(items), np.int64), [0] * full, []
+    if full:
+        window, sums = fitting_windows(rest[items], capacity)
+        places = np.argsort(np.argsort(-sums, kind="stable"))[window]  # the fullest windows become sequences
+    for doc, place in zip(items.tolist(), places.tolist(), strict=True):
+        start, length = int(lengths[doc] - rest[doc]), int(rest[doc])
+        if place < full:
+            pieces.append((doc, start, length, sequences + place, filled[place]))
+            filled[place] += length
+        else:
+            over.append((doc, start, length))
+    room = [(sequences + place, n, capacity) for place, n in enumerate(filled) if n < capacity]
+    sequences += full
     left = sum(x[2] for x in over) - sum(top - n for _, n, top in room)
-    while left > 0:  # windows beyond the first k, each as long as the highest power of two that is left
+    while left > 0:  # further sequences, each as long as the highest power of two that is left
         top = min(capacity, 1 << (left.bit_length() - 1))
         room.append((sequences, 0, top))
         sequences, left = sequences + 1, left - top
