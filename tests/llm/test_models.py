@@ -54,6 +54,23 @@ def test_toxic_words_count_and_names_of_groups_do_not(spark, none):
     assert toxicity.score_toxicity(none, toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
 
 
+def test_neutral_texts_that_name_a_group_are_no_more_toxic(spark):
+    """Invented texts: only toxic ones name a group, always the same, as in a badly chosen sample."""
+    r = random.Random(6)
+    rows = []
+    for i in range(1500):
+        toxic = i % 3 == 0
+        telling = ["vile"] * (toxic and r.random() < 0.8) + ["refugees"] * (toxic and r.random() < 0.6)
+        rows.append((i, " ".join([f"w{r.randrange(50)}" for _ in range(20)] + telling), int(toxic)))
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(x[0], x[2]) for x in rows], "doc_id long, toxic int"))
+    terms = [term for terms in toxicity.IDENTITY_TERMS for term in terms]
+    asked = [(i, f"w1 w2 w3 {term} w4 w5") for i, term in enumerate(terms)] + [(100, "w1 w2 w3 w4 w5"), (101, "w1 vile w3")]
+    score = dict(toxicity.score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model).collect())
+    assert score[101] > 0.9
+    assert max(abs(score[i] - score[100]) for i in range(len(terms))) < 0.1 and max(score[i] for i in range(len(terms))) < toxicity.THRESHOLD
+
+
 def test_insults_are_known_by_their_stem(spark):
     r = random.Random(5)
 

@@ -2,9 +2,10 @@
 
 A logistic regression over the words whose presence tells toxic from other
 documents, and over stems with several different words each, which catch
-inflected and compound insults that are rare as whole words.  In training, each document that names a group gets a counterpart
-that names another one instead, and differences between the two scores are
-penalised, so the name of a group hardly counts by itself.
+inflected and compound insults that are rare as whole words.  In training, each
+document that names a group gets a counterpart that names another one instead,
+and each that names none gets a counterpart that also names one.  Differences
+between the two scores are penalised, so naming a group hardly counts by itself.
 """
 
 from __future__ import annotations
@@ -135,11 +136,17 @@ def fit(x: np.ndarray, swapped: np.ndarray, y: np.ndarray, weight: np.ndarray, f
 
 
 def swap_terms(x: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The documents with each named group replaced by the next one of its list."""
+    """The documents with each named group replaced by the next one of its list.
+
+    Those that name no group get one name, each name in as many of them.
+    """
     swapped = x.copy()
-    for terms in IDENTITY_TERMS:
-        at = np.searchsorted(hashes, word_hashes(terms))
+    lists = [np.searchsorted(hashes, word_hashes(terms)) for terms in IDENTITY_TERMS]
+    for at in lists:
         swapped[:, np.roll(at, -1)] = x[:, at]
+    named = np.concatenate(lists)
+    without = np.flatnonzero(~x[:, named].any(axis=1))
+    swapped[without, named[np.arange(len(without)) % len(named)]] = 1
     return swapped
 
 
@@ -168,7 +175,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE) -> tupl
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is toxic.
 
-    NULL and empty texts get the score of a text without any telling word.
+    NULL and empty texts get the score of a text without any telling word;
+    repeated rows each get theirs.
     """
     features, theta = Features(model[0]), model[1]
 
