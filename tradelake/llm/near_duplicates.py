@@ -27,8 +27,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8, all bands fail to match with a probability of 0.0002.
 BANDS, ROWS = 16, 4
-#: Texts of a large band that are compared with as many others at a time, about.
-BLOCK = 256
+#: Texts that are compared with as many others at a time, about, and characters after which it is fewer.
+BLOCK, BLOCK_LENGTH = 256, 1 << 20
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,7 @@ def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` of text keys ``a`` and ``b`` with the ``similarity`` of the texts."""
+    """``pairs`` of text keys ``a`` and ``b`` with the ``similarity`` of the texts and the ``length`` of ``a``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,27 +116,36 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 size = np.cumsum(batch.column("size")[at:].to_numpy())
                 part = batch.slice(at, max(1, int(np.searchsorted(size, 4_000_000))))
                 at += len(part)
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(similarity(part.column("text_a"), part.column("text_b")))], ["a", "b", "similarity"])
+                alike = pa.array(similarity(part.column("text_a"), part.column("text_b")))
+                yield pa.RecordBatch.from_arrays([*part.select(["a", "b", "length"]).columns, alike], ["a", "b", "length", "similarity"])
 
     a, b = (texts.select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     joined = pairs.join(a, "a").join(b, "b")
-    return joined.select("a", "b", "text_a", "text_b", (F.length("text_a") + F.length("text_b")).cast("long").alias("size")).mapInArrow(run, "a long, b long, similarity double")
+    length, size = F.length("text_a").cast("long"), (F.length("text_a") + F.length("text_b")).cast("long")
+    return joined.select("a", "b", "text_a", "text_b", length.alias("length"), size.alias("size")).mapInArrow(run, "a long, b long, length long, similarity double")
 
 
-def open_blocks(rooted: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """Blocks of texts to compare: those of a band that its hub isn't tied to, and all of the band.
+def open_blocks(near: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Blocks of texts to compare: those that aren't tied to their hub, and those of the hub that may be like them.
 
-    ``rooted`` has the ``band``, ``hub`` and present ``root`` of each ``key``.
-    Bands whose texts are one class already are left out.
+    ``near`` has the ``similarity`` of each text ``key`` to a ``hub``, its
+    ``length`` and its present ``root``.  As 1 - similarity is a distance, the
+    distances of two like texts from the hub differ by 1 - ``threshold`` at most.
+    A hub's texts are dealt into rings of that width, and only those of one ring
+    or of neighbouring ones are compared.  Hubs whose texts are one class already
+    are left out.
     """
-    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high AND size > 2")
-    tied = links.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.lit(True).alias("tied"))
-    members = rooted.where("key != hub").join(split.select("band", "size"), "band").join(tied, ["key", "hub"], "left").join(texts, "key")
-    blocked = members.withColumn("block", F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / BLOCK)))
+    near = near.withColumn("ring", F.floor((1 - F.col("similarity")) / (1 - threshold + 1e-9)))  # tied texts are in ring 0
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_LENGTH))
+    rings = near.groupBy("hub", "ring").agg(F.min("root").alias("low"), F.max("root").alias("high"), n_blocks.alias("blocks"))
+    split = rings.groupBy("hub").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("hub")
+    members = near.join(rings.join(split, "hub").select("hub", "ring", "blocks"), ["hub", "ring"]).join(texts, "key")
+    blocked = members.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
     text = F.struct("key", "root", "text")
-    every = blocked.groupBy("band", "block").agg(F.collect_list(text).alias("members"))
-    loose = blocked.where("tied IS NULL").groupBy("band", "block").agg(F.collect_list(text).alias("loose"))
-    return loose.drop("block").join(every.drop("block"), "band").select("loose", "members")
+    every = blocked.groupBy("hub", "ring", "block").agg(F.collect_list(text).alias("members")).drop("block")
+    loose = blocked.where(F.col("similarity") < threshold).groupBy("hub", F.col("ring").alias("at"), "block").agg(F.collect_list(text).alias("loose")).drop("block")
+    # Loose texts of the ring before have been compared with this one already.
+    return loose.join(every, "hub").where("ring BETWEEN at AND at + 1 OR ring = 0 AND at = 1").select("loose", "members")
 
 
 def link_blocks(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -211,17 +220,16 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     shared, _ = store(members.join(sizes, "band"), "bands")
     company = shared.groupBy("key").agg(F.sum("size").alias("company"))
     hubs = shared.join(company, "key").groupBy("band").agg(F.max(F.struct("company", "key")).getField("key").alias("hub"))
-    members, _ = store(shared.select("band", "key").join(hubs, "band"), "hubs")
-
-    pairs = members.where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = shared.select("band", "key").join(hubs, "band").where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
     first = keyed.join(ids.select(F.col("key").alias("k"), F.col("doc_id").alias("i")), (F.col("key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i"))).select("key", "text")
     compared, _ = store(compare(pairs, first), "compared")
     links = compared.where(F.col("similarity") >= threshold).select("a", "b")
     roots = connected_components(links)
 
-    # Two texts of a band may be alike though the hub isn't tied to both.
-    rooted = members.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "hub", F.coalesce("root", "key").alias("root"))
-    more, _ = store(link_blocks(open_blocks(rooted, links, first), threshold), "more_links")
+    # Two texts of a band may be alike though its hub isn't tied to both.
+    root = F.coalesce("root", "a").alias("root")
+    near = compared.join(roots, F.col("a") == F.col("node"), "left").select(F.col("a").alias("key"), F.col("b").alias("hub"), "length", "similarity", root)
+    more, _ = store(link_blocks(open_blocks(near, first, threshold), threshold), "more_links")
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
