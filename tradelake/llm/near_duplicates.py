@@ -229,7 +229,7 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     # Two texts of a band may be alike though its hub isn't tied to both.
     root = F.coalesce("root", "a").alias("root")
     near = compared.join(roots, F.col("a") == F.col("node"), "left").select(F.col("a").alias("key"), F.col("b").alias("hub"), "length", "similarity", root)
-    more, _ = store(link_blocks(open_blocks(near, first, threshold), threshold), "more_links")
+    more, _ = store(link_blocks(open_blocks(near, first, threshold), threshold), "more_links", 1 << 20)  # a row holds hundreds of texts
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
