@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -42,6 +44,19 @@ def test_packing_holds_every_token_once(docs, expected):
     assert sum(p.length for p in pieces) == sum(len(t) for _, t in expected)
 
 
+def test_cut_ids_leave_no_memory_behind():
+    numbers = np.arange(1 << 20, dtype=np.uint32)
+    begin, length = np.array([1 << 19, 0]), np.array([1 << 19, 1 << 19])
+    tracemalloc.start()
+    try:
+        first, second = packing.cut_ids(numbers, begin, length).to_pylist()
+        assert ids(first) == numbers[1 << 19 :].tolist() and ids(second) == numbers[: 1 << 19].tolist()
+        del first, second
+        assert tracemalloc.get_traced_memory()[0] < numbers.nbytes // 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_differencing_balances_windows():
     sizes = np.random.default_rng(0).integers(1, 4096, 300)
     sums = np.bincount(packing.karmarkar_karp(sizes, 20), sizes, 20)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .texts import blocks
+from .token_files import slices
 from .tokens import encoder, read_vocabulary
 
 CAPACITY = 4096
@@ -112,6 +113,12 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     return np.array(pieces, np.int64).reshape(-1, 5)
 
 
+def cut_ids(ids: np.ndarray, begin: np.ndarray, length: np.ndarray) -> pa.Array:
+    """Binary values that hold the pieces of ``ids``, copied as numbers: Arrow never frees memoryviews that it made values of."""
+    pieces = [ids[b:e] for b, e in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
+    return slices(np.concatenate(pieces).astype("<u4", copy=False), length)
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document's whole text, packed into sequences.
 
@@ -133,9 +140,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
             held.clear()
             doc, start, length, number, offset = pack(lengths, capacity).T
             begin = (np.cumsum(lengths) - lengths)[doc] + start
-            data = memoryview(ids.astype("<u4")).cast("B")
-            cut = [data[4 * b : 4 * e] for b, e in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
-            columns = [doc_ids.take(pa.array(doc)), start, length, lengths[doc], sequence + number, offset, pa.array(cut, pa.binary())]
+            columns = [doc_ids.take(pa.array(doc)), start, length, lengths[doc], sequence + number, offset, cut_ids(ids, begin, length)]
             sequence += int(number.max()) + 1
             return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], NAMES)
 
