@@ -39,6 +39,22 @@ def test_large_group_of_edited_copies_stays_together(spark):
     assert {r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_only_texts_with_company_are_moved(spark, monkeypatch):
+    texts = [" ".join(f"t{i}w{k}" for k in range(100)) for i in range(300)]
+    texts += [texts[7] + " more", texts[7], texts[8] + " more", None, None]
+    moved, compare = [], near_duplicates.compare
+
+    def watched(pairs, of):
+        moved.extend(r.text for r in of.collect())
+        return compare(pairs, of)
+
+    monkeypatch.setattr(near_duplicates, "compare", watched)
+    docs = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert {i: c for i, c in classes.items() if i != c} == {300: 7, 301: 7, 302: 8, 304: 303}
+    assert sorted(moved) == sorted([texts[7], texts[8], texts[300], texts[302]])
+
+
 @pytest.mark.parametrize("length", [5, 13, 30])
 def test_passages_of_earlier_documents_go(rows, docs, length):
     first = {}

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import store
+from .filters import bit_filter, maybe_in
+from .storage import discard, store
 from .texts import Words, blocks, mix, words_of
 
 SHINGLE = 5
@@ -192,6 +193,25 @@ def similarities(texts: pa.Array, n: int) -> np.ndarray:
     return common / np.maximum(total[:n, None] + total[n:] - common, 1)
 
 
+def texts_of(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of the ``rows`` of ``keyed``, given by ``key`` and ``doc_id``.
+
+    A filter leaves out nearly all other rows where they are, so their texts
+    aren't shuffled.
+    """
+    own = F.xxhash64("key", "doc_id")
+    wanted = bit_filter(rows.select(own))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            use = maybe_in(wanted, batch.column("own").to_numpy().view(np.uint64))
+            yield batch.select(["doc_id", "key", "text"]).filter(pa.array(use))
+
+    picked = keyed.withColumn("own", own).mapInArrow(pick, "doc_id long, key long, text string")
+    rows = rows.select(F.col("key").alias("k"), F.col("doc_id").alias("i"))
+    return picked.join(rows, (F.col("key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i"))).select("key", "text")
+
+
 def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Each row's ``doc_id`` and text ``key``, and for each key its smallest ``doc_id`` and the ``root`` of its class.
 
@@ -221,7 +241,10 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     company = shared.groupBy("key").agg(F.sum("size").alias("company"))
     hubs = shared.join(company, "key").groupBy("band").agg(F.max(F.struct("company", "key")).getField("key").alias("hub"))
     pairs = shared.select("band", "key").join(hubs, "band").where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
-    first = keyed.join(ids.select(F.col("key").alias("k"), F.col("doc_id").alias("i")), (F.col("key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("i"))).select("key", "text")
+    pairs, _ = store(pairs, "pairs")
+    # Only texts with company are compared, each as its first document has it.
+    rows, _ = store(ids.join(company.select("key"), "key"), "compared_rows")
+    first, first_path = store(texts_of(keyed, rows), "compared_texts")
     compared, _ = store(compare(pairs, first), "compared")
     links = compared.where(F.col("similarity") >= threshold).select("a", "b")
     roots = connected_components(links)
@@ -230,6 +253,7 @@ def text_classes(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFr
     root = F.coalesce("root", "a").alias("root")
     near = compared.join(roots, F.col("a") == F.col("node"), "left").select(F.col("a").alias("key"), F.col("b").alias("hub"), "length", "similarity", root)
     more, _ = store(link_blocks(open_blocks(near, first, threshold), threshold), "more_links", 1 << 20)  # a row holds hundreds of texts
+    discard(docs.sparkSession, first_path)
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
